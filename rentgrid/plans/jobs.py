@@ -66,3 +66,115 @@ def rent_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def rent_summary_from_staging(spark: SparkSession, source_dir: str) -> DataFrame:
     return marts.rent_summary_from_staging(_staged(spark, source_dir))
+
+
+# Checks -------------------------------------------------------------------
+
+from rentgrid.operators import analytics as an  # noqa: E402
+from rentgrid.operators import checks as ck  # noqa: E402
+from rentgrid.sources.tables import read_table  # noqa: E402
+
+
+def raw_key_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ck.raw_key_check(read_raw_listings(spark, source_dir))
+
+
+def _warehouse_tables(star: wh.StarSchema) -> dict[str, DataFrame]:
+    return {**star.dims(), "fact_rental_listing_snapshot": star.fact}
+
+
+def warehouse_key_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ck.warehouse_key_check(_warehouse_tables(_star(spark, source_dir)))
+
+
+def foreign_key_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    star = _star(spark, source_dir)
+    return ck.foreign_key_check(star.fact, star.dims())
+
+
+def refresh_consistency_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    star = _star(spark, source_dir)
+    return ck.refresh_consistency_check(
+        star.staging,
+        star.fact,
+        wh.fact_quarantine(star.staging),
+        star.enriched,
+        marts.summarize(star.enriched),
+    )
+
+
+def data_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    apply_runtime_conf(spark)
+    raw = read_raw_listings(spark, source_dir)
+    star = wh.StarSchema(stg.stage_listings(raw))
+    return ck.data_quality_report(raw, star.staging, star.fact)
+
+
+# Analytics ----------------------------------------------------------------
+
+
+def latest_listings(spark: SparkSession, source_dir: str) -> DataFrame:
+    return an.latest_listings(_star(spark, source_dir).enriched)
+
+
+def listing_rent_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return an.listing_rent_changes(_star(spark, source_dir).enriched)
+
+
+def price_drop_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    enriched = _star(spark, source_dir).enriched
+    return an.price_drop_alerts(an.listing_rent_changes(enriched), an.latest_listings(enriched))
+
+
+def listing_turnover(spark: SparkSession, source_dir: str) -> DataFrame:
+    return an.listing_turnover(_staged(spark, source_dir))
+
+
+def listing_lifetime(spark: SparkSession, source_dir: str) -> DataFrame:
+    return an.listing_lifetime(_staged(spark, source_dir))
+
+
+def location_listing_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return an.location_listing_counts(_star(spark, source_dir).enriched)
+
+
+def property_mix_by_fsa(spark: SparkSession, source_dir: str) -> DataFrame:
+    return an.property_mix_by_fsa(marts.summarize(_star(spark, source_dir).enriched))
+
+
+def luxury_rent_listings(spark: SparkSession, source_dir: str) -> DataFrame:
+    return an.luxury_rent_listings(_star(spark, source_dir).enriched)
+
+
+def monthly_rent_by_fsa(spark: SparkSession, source_dir: str) -> DataFrame:
+    return an.monthly_rent_by_fsa(_star(spark, source_dir).enriched)
+
+
+def location_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    staged = _staged(spark, source_dir).checkpoint(eager=True)
+    return an.location_conflicts(wh.build_dim_location(staged), staged)
+
+
+def rent_summary_by_area(spark: SparkSession, source_dir: str) -> DataFrame:
+    return an.rent_summary_by_area(_star(spark, source_dir).enriched, read_table(spark, source_dir, "crawl_runs"))
+
+
+def stale_listings(spark: SparkSession, source_dir: str) -> DataFrame:
+    star = _star(spark, source_dir)
+    return an.stale_listings(star.dim_listing, star.enriched)
+
+
+def cheapest_listings_by_fsa(spark: SparkSession, source_dir: str) -> DataFrame:
+    return an.cheapest_listings_by_fsa(an.latest_listings(_star(spark, source_dir).enriched))
+
+
+def cross_posted_listings(spark: SparkSession, source_dir: str) -> DataFrame:
+    return an.cross_posted_listings(_staged(spark, source_dir))
+
+
+def rent_quantiles_by_fsa(spark: SparkSession, source_dir: str) -> DataFrame:
+    return an.rent_quantiles_by_fsa(an.latest_listings(_star(spark, source_dir).enriched))
+
+
+def approx_distinct_listings_by_fsa(spark: SparkSession, source_dir: str) -> DataFrame:
+    return an.approx_distinct_listings_by_fsa(_star(spark, source_dir).enriched)
