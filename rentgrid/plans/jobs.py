@@ -178,3 +178,120 @@ def rent_quantiles_by_fsa(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def approx_distinct_listings_by_fsa(spark: SparkSession, source_dir: str) -> DataFrame:
     return an.approx_distinct_listings_by_fsa(_star(spark, source_dir).enriched)
+
+
+# Pages and crawls -----------------------------------------------------------
+
+from rentgrid.operators import crawl as cr  # noqa: E402
+from rentgrid.sources import pages as pg  # noqa: E402
+
+
+def _scan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pages parsed once and pinned, since every crawl job reads them twice."""
+    apply_runtime_conf(spark)
+    return pg.scan_pages(read_table(spark, source_dir, "listing_pages")).checkpoint(eager=True)
+
+
+def validate_search_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    return pg.validate_search_pages(read_table(spark, source_dir, "listing_pages"))
+
+
+def page_scan(spark: SparkSession, source_dir: str) -> DataFrame:
+    return pg.page_scan(pg.scan_pages(read_table(spark, source_dir, "listing_pages")))
+
+
+def page_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cr.page_audit(_scan(spark, source_dir))
+
+
+def crawl_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cr.crawl_completeness(_scan(spark, source_dir), read_table(spark, source_dir, "crawl_runs"))
+
+
+def crawl_run_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cr.crawl_run_report(
+        read_table(spark, source_dir, "crawl_runs"),
+        read_table(spark, source_dir, "listing_pages").select("run_id", "crawl_id"),
+        read_table(spark, source_dir, "listing_extract").select("run_id", "listing_id"),
+        read_raw_listings(spark, source_dir).select("loaded_at"),
+    )
+
+
+# Extract and raw load ---------------------------------------------------------
+
+from pyspark.sql import functions as F  # noqa: E402
+
+from rentgrid.session import work_folder  # noqa: E402
+from rentgrid.sources import extract as ex  # noqa: E402
+from rentgrid.sources import raw_load as rl  # noqa: E402
+
+
+def ingest_pages_to(spark: SparkSession, pages: DataFrame, out_dir: str) -> DataFrame:
+    """Write the extract (and the unusable page rows beside it); return the extract read back."""
+    scan = pg.scan_pages(pages).checkpoint(eager=True)
+    ex.write_extract(cr.ingest_search_pages(scan), f"{out_dir}/listing_extract")
+    (
+        scan.where(F.col("problem").isNotNull() & (F.col("edge_pos").isNull()))
+        .select("page_id", "crawl_id", "batch_num", "http_status", "problem")
+        .write.mode("overwrite")
+        .parquet(f"{out_dir}/rejected_pages")
+    )
+    return ex.read_extract(spark, f"{out_dir}/listing_extract")
+
+
+def ingest_search_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    apply_runtime_conf(spark)
+    pages = read_table(spark, source_dir, "listing_pages")
+    return ingest_pages_to(spark, pages, work_folder(spark, "ingest_search_pages"))
+
+
+def load_extract_to(spark: SparkSession, extract: DataFrame, crawl_runs: DataFrame, raw_dir: str) -> DataFrame:
+    """Load extract rows into the raw layer at ``raw_dir``; return the per-run report."""
+    rows, report = rl.load_extract(extract, crawl_runs)
+    rl.write_raw_layer(rows, raw_dir)
+    return report
+
+
+def load_raw_listings(spark: SparkSession, source_dir: str) -> DataFrame:
+    apply_runtime_conf(spark)
+    out = work_folder(spark, "load_raw_listings")
+    report = load_extract_to(
+        spark,
+        read_table(spark, source_dir, "listing_extract"),
+        read_table(spark, source_dir, "crawl_runs"),
+        f"{out}/raw/rental_listings",
+    )
+    report.write.mode("overwrite").parquet(f"{out}/load_report")
+    return rl.read_raw_layer(spark, f"{out}/raw/rental_listings")
+
+
+def first_crawl_per_run(extract: DataFrame) -> DataFrame:
+    """When several crawls of one run carry a listing, keep the row of the smallest crawl_id."""
+    carried = [c for c in extract.columns if c not in ("run_id", "listing_id", "crawl_id")]
+    return (
+        extract.groupBy("run_id", "listing_id")
+        .agg(F.min(F.struct("crawl_id", *carried)).alias("_r"))
+        .select("run_id", "listing_id", *[F.col(f"_r.{c}").alias(c) for c in carried])
+    )
+
+
+def ingest_and_load_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    apply_runtime_conf(spark)
+    out = work_folder(spark, "ingest_and_load_pages")
+    extract = ingest_pages_to(spark, read_table(spark, source_dir, "listing_pages"), f"{out}/extract")
+    report = load_extract_to(
+        spark, first_crawl_per_run(extract), read_table(spark, source_dir, "crawl_runs"), f"{out}/raw/rental_listings"
+    )
+    report.write.mode("overwrite").parquet(f"{out}/load_report")
+    return rl.read_raw_layer(spark, f"{out}/raw/rental_listings")
+
+
+def extract_schema_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ex.extract_schema_check(read_table(spark, source_dir, "listing_extract"))
+
+
+def extract_parquet_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
+    path = f"{work_folder(spark, 'extract_parquet_roundtrip')}/listing_extract"
+    extract = read_table(spark, source_dir, "listing_extract")
+    ex.write_extract(extract, path)
+    return ex.read_extract(spark, path)
