@@ -295,3 +295,54 @@ def extract_parquet_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame
     extract = read_table(spark, source_dir, "listing_extract")
     ex.write_extract(extract, path)
     return ex.read_extract(spark, path)
+
+
+# Publishing -----------------------------------------------------------------
+
+from rentgrid.plans import refresh as rf  # noqa: E402
+from rentgrid.sources import jdbc as jd  # noqa: E402
+from rentgrid.sources.layers import publish_table  # noqa: E402
+
+
+
+def publish_layer(spark: SparkSession, source_dir: str) -> DataFrame:
+    return publish_table(spark, read_raw_listings(spark, source_dir), "raw", "rental_listings", work_folder(spark, "layers"))
+
+
+def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    apply_runtime_conf(spark)
+    return rf.full_refresh(spark, read_raw_listings(spark, source_dir), work_folder(spark, "layers"))
+
+
+def raw_rows_from_extract(crawl_runs: DataFrame):
+    """The raw load applied to an extract produced from pages."""
+
+    def load(extract: DataFrame) -> DataFrame:
+        rows, _ = rl.load_extract(first_crawl_per_run(extract), crawl_runs)
+        return rows
+
+    return load
+
+
+def full_refresh_from_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    apply_runtime_conf(spark)
+    pages = read_table(spark, source_dir, "listing_pages")
+    runs = read_table(spark, source_dir, "crawl_runs")
+    return rf.full_refresh_from_pages(
+        spark,
+        lambda: cr.ingest_search_pages(pg.scan_pages(pages).checkpoint(eager=True)),
+        raw_rows_from_extract(runs),
+        rf.fingerprint(pages, "pages"),
+        work_folder(spark, "layers"),
+    )
+
+
+# An embedded, in-memory database: it lives in this process only.
+LOCAL_JDBC_URL = "jdbc:derby:memory:rentgrid;create=true"
+
+
+def jdbc_append_raw(spark: SparkSession, source_dir: str, url: str = LOCAL_JDBC_URL) -> DataFrame:
+    return jd.jdbc_append_raw(read_raw_listings(spark, source_dir), url)
+
+
+
