@@ -103,18 +103,18 @@ def _prefixed(df: DataFrame, cols: list[str], prefix: str = "_d_") -> DataFrame:
     return df.select([F.col(c).alias(prefix + c) if c in cols else F.col(c) for c in df.columns])
 
 
-def fact_wide(
+def fact_join(
     staging: DataFrame,
     dim_listing: DataFrame,
     dim_location: DataFrame,
     dim_property: DataFrame,
     dim_date: DataFrame,
+    check_sizes: bool = True,
 ) -> DataFrame:
-    """Valid staged rows joined to all four dimensions, numbered by (listing_id, loaded_at).
+    """Valid staged rows joined to all four dimensions, with unit rents; no snapshot key yet.
 
-    Carries the fact columns and the enriched-mart columns together, so the
-    fact and the listing-level mart come from one join instead of joining the
-    fact back to its dimensions.  The result is checkpointed.
+    With ``check_sizes`` the property and date dimensions are counted and
+    broadcast when small; otherwise adaptive execution chooses at run time.
     """
     pt = F.col("property_type")
     rows = (
@@ -149,15 +149,31 @@ def fact_wide(
         cond = term if cond is None else cond & term
     rows = rows.join(locs, cond).drop(*["_d_" + c for c in LOCATION_COLUMNS])
 
-    props = broadcast_if_small(dim_property)
+    props = broadcast_if_small(dim_property) if check_sizes else dim_property
     rows = rows.join(
         props,
         (rows["_ptype"] == props["property_type"]) & (rows["_pgroup"] == props["property_group"]),
     ).drop("_ptype", "_pgroup")
 
-    dates = broadcast_if_small(dim_date.select("date_key", "full_date", "year", "month", "quarter"))
-    rows = rows.join(dates, rows["_load_date"] == dates["full_date"]).drop("_load_date")
+    dates = dim_date.select("date_key", "full_date", "year", "month", "quarter")
+    dates = broadcast_if_small(dates) if check_sizes else dates
+    return rows.join(dates, rows["_load_date"] == dates["full_date"]).drop("_load_date")
 
+
+def fact_wide(
+    staging: DataFrame,
+    dim_listing: DataFrame,
+    dim_location: DataFrame,
+    dim_property: DataFrame,
+    dim_date: DataFrame,
+) -> DataFrame:
+    """Valid staged rows joined to all four dimensions, numbered by (listing_id, loaded_at).
+
+    Carries the fact columns and the enriched-mart columns together, so the
+    fact and the listing-level mart come from one join instead of joining the
+    fact back to its dimensions.  The result is checkpointed.
+    """
+    rows = fact_join(staging, dim_listing, dim_location, dim_property, dim_date)
     # Ties on (listing_id, loaded_at) are broken by every other column, so a
     # rerun on the same input gives every row the same key.
     order = ["listing_id", "loaded_at"] + [

@@ -346,3 +346,25 @@ def jdbc_append_raw(spark: SparkSession, source_dir: str, url: str = LOCAL_JDBC_
 
 
 
+
+
+# Incremental maintenance ------------------------------------------------------
+
+import datetime as _dt  # noqa: E402
+
+from rentgrid.plans import incremental as inc  # noqa: E402
+
+# Loads before this time form the initial warehouse; later loads are added one by one.
+INCREMENTAL_CUTOFF = _dt.datetime(2025, 1, 1)
+
+
+def incremental_snapshot_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    apply_runtime_conf(spark)
+    return inc.incremental_snapshot_load(
+        spark, read_raw_listings(spark, source_dir), work_folder(spark, "incremental"), INCREMENTAL_CUTOFF
+    )
+
+
+def upsert_dim_listing(spark: SparkSession, source_dir: str) -> DataFrame:
+    apply_runtime_conf(spark)
+    return inc.upsert_dim_listing(spark, read_raw_listings(spark, source_dir), work_folder(spark, "upsert_dim_listing"))
