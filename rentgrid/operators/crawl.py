@@ -95,26 +95,34 @@ def crawl_completeness(scan: DataFrame, crawl_runs: DataFrame) -> DataFrame:
     )
 
 
-def ingest_search_pages(scan: DataFrame) -> DataFrame:
-    """The flat extract: one row per crawl and listing id, from its first occurrence.
+def extract_candidates(scan: DataFrame) -> DataFrame:
+    """Extract rows of every crawl, with ``crawl_complete`` telling whether the crawl qualifies.
 
-    A crawl missing a usable page for some batch is left out whole.  The first
-    occurrence is the least (batch_num, edge_pos), found with a ``min`` over a
-    struct so repeats combine map-side.
+    The first occurrence is the least (batch_num, edge_pos), found with a
+    ``min`` over a struct so repeats combine map-side.
     """
     meta = page_rows(scan)
     chosen = chosen_pages(meta)
-    use = chosen.join(complete_crawls(chosen), "crawl_id", "left_semi")
-    rows = _used_edges(scan, use).where(F.col("listing_id").isNotNull())
+    complete = complete_crawls(chosen).withColumn("crawl_complete", F.lit(True))
+    rows = _used_edges(scan, chosen).where(F.col("listing_id").isNotNull())
     carried = ["run_id"] + [c for c in NODE_FIELDS if c != "listing_id"]
     first = rows.groupBy("crawl_id", "listing_id").agg(
         F.min(F.struct("batch_num", "edge_pos", *carried)).alias("_f")
     )
-    return first.select("crawl_id", "listing_id", *[F.col(f"_f.{c}").alias(c) for c in carried]).select(
-        PAGE_EXTRACT_COLUMNS
+    out = first.select("crawl_id", "listing_id", *[F.col(f"_f.{c}").alias(c) for c in carried])
+    return out.join(F.broadcast(complete), "crawl_id", "left").select(
+        *PAGE_EXTRACT_COLUMNS, F.coalesce("crawl_complete", F.lit(False)).alias("crawl_complete")
     )
 
 
+def ingest_search_pages(scan: DataFrame) -> DataFrame:
+    """The flat extract: one row per crawl and listing id, from its first occurrence.
+
+    A crawl missing a usable page for some batch is left out whole.
+    """
+    return extract_candidates(scan).where("crawl_complete").select(PAGE_EXTRACT_COLUMNS)
+
+
 def crawl_run_report(
     crawl_runs: DataFrame, pages: DataFrame, extract: DataFrame, raw: DataFrame
 ) -> DataFrame:

@@ -81,13 +81,8 @@ class AppendOnlyTable:
         return self.spark.read.parquet(self.path).drop(LOAD_PARTITION) if self.exists() else None
 
     def append(self, df: DataFrame, tag: str) -> None:
-        (
-            df.withColumn(LOAD_PARTITION, F.lit(tag))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(LOAD_PARTITION)
-            .parquet(self.path)
-        )
+        """Write one load's rows into its own partition folder, replacing only that folder."""
+        df.write.mode("overwrite").parquet(f"{self.path}/{LOAD_PARTITION}={tag}")
 
     def tags(self) -> set[str]:
         if not self.exists():

@@ -368,3 +368,49 @@ def incremental_snapshot_load(spark: SparkSession, source_dir: str) -> DataFrame
 def upsert_dim_listing(spark: SparkSession, source_dir: str) -> DataFrame:
     apply_runtime_conf(spark)
     return inc.upsert_dim_listing(spark, read_raw_listings(spark, source_dir), work_folder(spark, "upsert_dim_listing"))
+
+
+# History and models -----------------------------------------------------------
+
+from rentgrid.operators import fair_rent as fr  # noqa: E402
+from rentgrid.operators import history as hs  # noqa: E402
+
+
+def listing_history_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return hs.history_versions(_staged(spark, source_dir))
+
+
+def fair_rent_estimate(spark: SparkSession, source_dir: str) -> DataFrame:
+    latest = an.latest_listings(_star(spark, source_dir).enriched).checkpoint(eager=True)
+    model_path = f"{work_folder(spark, 'fair_rent')}/model"
+    return fr.fair_rent_estimate(latest, model_path).checkpoint(eager=True)
+
+
+def undervalued_listings(spark: SparkSession, source_dir: str) -> DataFrame:
+    return fr.undervalued_listings(fair_rent_estimate(spark, source_dir))
+
+
+# Streaming --------------------------------------------------------------------
+
+from rentgrid.streaming import jobs as sj  # noqa: E402
+
+
+def stream_raw_to_staging(spark: SparkSession, source_dir: str) -> DataFrame:
+    apply_runtime_conf(spark)
+    out = work_folder(spark, "stream_raw_to_staging")
+    sj.stream_raw_to_staging(spark, source_dir, f"{out}/staging", f"{out}/_checkpoint", glob="raw_listings.parquet")
+    return spark.read.parquet(f"{out}/staging")
+
+
+def stream_rent_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    apply_runtime_conf(spark)
+    out = work_folder(spark, "stream_rent_summary")
+    sj.stream_rent_summary(spark, source_dir, f"{out}/summary", f"{out}/_checkpoint", glob="raw_listings.parquet")
+    return sj.read_summary(spark, f"{out}/summary")
+
+
+def stream_page_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    apply_runtime_conf(spark)
+    out = work_folder(spark, "stream_page_ingest")
+    sj.stream_page_ingest(spark, source_dir, out, f"{out}/_checkpoint", glob="listing_pages.parquet")
+    return sj.read_stream_extract(spark, out)
