@@ -1,8 +1,8 @@
 """Dense surrogate keys 1..n in a stated order, without a single-partition sort.
 
 A global ``row_number()`` moves every row into one task.  Instead the rows are
-range-partitioned and sorted by the natural key, the layout is pinned with a
-reliable checkpoint (range bounds are sampled, so a recomputation could
+range-partitioned and sorted by the natural key, the layout is written once to the
+shared checkpoint folder (range bounds are sampled, so a recomputation could
 partition differently), each row gets its position inside its partition, and
 a prefix sum of the per-partition counts (one row per partition, a proven
 small table) is broadcast back as the partition's offset.
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rentgrid.session import checkpoint_root
+from rentgrid.session import pin
 
 _ID_BITS = 33  # monotonically_increasing_id puts the partition id above bit 33
 
@@ -34,7 +34,6 @@ def assign_dense_keys(
     keys that repeat across reruns.  The result is checkpointed.
     """
     spark = df.sparkSession
-    checkpoint_root(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [_as_order(c) for c in order_by]
     placed = (
@@ -42,8 +41,10 @@ def assign_dense_keys(
         .sortWithinPartitions(*order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_row", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
     )
+    # The positions are stored with the rows, so reading them back in any
+    # split gives the same keys.
+    placed = pin(placed, "keys")
     counts = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_part",

@@ -30,26 +30,43 @@ def admitted(raw: DataFrame) -> Column:
     )
 
 
-def _range_columns(prefix: str, clean) -> list[Column]:
-    lo_raw, hi_raw = F.col(f"{prefix}_min"), F.col(f"{prefix}_max")
-    lo, hi = clean(lo_raw), clean(hi_raw)
+RANGES = {"rent": None, "beds": C.non_negative, "bath": C.non_negative, "size": C.positive}
+
+
+def with_clean_bounds(df: DataFrame, placeholder: float = C.PLACEHOLDER_RENT) -> DataFrame:
+    """Add the ``*_clean`` bounds of the four ranges as columns.
+
+    Derived values then refer to these columns instead of repeating the
+    cleaning expressions, which keeps the generated code small.
+    """
+    cols = []
+    for prefix, clean in RANGES.items():
+        for end in ("min", "max"):
+            raw = F.col(f"{prefix}_{end}")
+            cleaned = C.clean_rent(raw, placeholder) if clean is None else clean(raw)
+            cols.append(cleaned.alias(f"{prefix}_{end}_clean"))
+    return df.select("*", *cols)
+
+
+def _derived(prefix: str) -> list[Column]:
+    lo, hi = F.col(f"{prefix}_min_clean"), F.col(f"{prefix}_max_clean")
     return [
-        lo_raw.alias(f"{prefix}_min"),
-        hi_raw.alias(f"{prefix}_max"),
-        lo.alias(f"{prefix}_min_clean"),
-        hi.alias(f"{prefix}_max_clean"),
+        F.col(f"{prefix}_min"),
+        F.col(f"{prefix}_max"),
+        lo,
+        hi,
         C.range_midpoint(lo, hi).alias(f"{prefix}_avg"),
-        C.inverted_range(lo, hi).alias(f"invalid_{prefix}_range"),
     ]
 
 
 def cleaned_columns(placeholder: float = C.PLACEHOLDER_RENT) -> list[Column]:
-    """The 45 staging columns computed from one (NaN-free) raw row."""
-    rent_lo = C.clean_rent(F.col("rent_min"), placeholder)
-    rent_hi = C.clean_rent(F.col("rent_max"), placeholder)
-    beds = _range_columns("beds", C.non_negative)
-    bath = _range_columns("bath", C.non_negative)
-    size = _range_columns("size", C.positive)
+    """The 45 staging columns, computed from a (NaN-free) raw row with its clean bounds."""
+    rent_lo, rent_hi = F.col("rent_min_clean"), F.col("rent_max_clean")
+    ranges = []
+    for prefix in ("beds", "bath", "size"):
+        ranges += _derived(prefix) + [
+            C.inverted_range(F.col(f"{prefix}_min_clean"), F.col(f"{prefix}_max_clean")).alias(f"invalid_{prefix}_range")
+        ]
     return (
         [
             C.trim_spaces(F.col("name")).alias("listing_name"),
@@ -58,19 +75,15 @@ def cleaned_columns(placeholder: float = C.PLACEHOLDER_RENT) -> list[Column]:
             C.normalize_postal_code(F.col("postal_code")).alias("postal_code"),
             F.col("longitude"),
             F.col("latitude"),
-            F.col("rent_min"),
-            F.col("rent_max"),
-            rent_lo.alias("rent_min_clean"),
-            rent_hi.alias("rent_max_clean"),
-            C.range_midpoint(rent_lo, rent_hi).alias("rent_avg"),
+        ]
+        + _derived("rent")
+        + [
             C.rent_bound_type(rent_lo, rent_hi).alias("rent_bound_type"),
             C.is_placeholder(F.col("rent_min"), placeholder).alias("rent_min_placeholder_flag"),
             C.is_placeholder(F.col("rent_max"), placeholder).alias("rent_max_placeholder_flag"),
             C.inverted_range(rent_lo, rent_hi).alias("invalid_rent_range"),
         ]
-        + beds
-        + bath
-        + size
+        + ranges
         + [
             F.col("created_date"),
             F.col("modified_date"),
@@ -81,15 +94,9 @@ def cleaned_columns(placeholder: float = C.PLACEHOLDER_RENT) -> list[Column]:
             F.col("loaded_at"),
             C.has_either(rent_lo, rent_hi).alias("has_rent"),
             (F.col("longitude").isNotNull() & F.col("latitude").isNotNull()).alias("has_location"),
-            C.has_either(
-                C.positive(F.col("size_min")), C.positive(F.col("size_max"))
-            ).alias("has_size"),
-            C.has_either(
-                C.non_negative(F.col("beds_min")), C.non_negative(F.col("beds_max"))
-            ).alias("has_beds"),
-            C.has_either(
-                C.non_negative(F.col("bath_min")), C.non_negative(F.col("bath_max"))
-            ).alias("has_baths"),
+            C.has_either(F.col("size_min_clean"), F.col("size_max_clean")).alias("has_size"),
+            C.has_either(F.col("beds_min_clean"), F.col("beds_max_clean")).alias("has_beds"),
+            C.has_either(F.col("bath_min_clean"), F.col("bath_max_clean")).alias("has_baths"),
         ]
     )
 
@@ -99,7 +106,8 @@ def stage_listings(raw: DataFrame, placeholder: float = C.PLACEHOLDER_RENT) -> D
 
     Repeated raw rows stay repeated; nothing is deduplicated here.
     """
-    staged = nan_as_null(raw.select(RAW_COLUMNS)).where(admitted(raw)).select(cleaned_columns(placeholder))
+    admitted_rows = nan_as_null(raw.select(RAW_COLUMNS)).where(admitted(raw))
+    staged = with_clean_bounds(admitted_rows, placeholder).select(cleaned_columns(placeholder))
     return staged.where(F.col("has_rent")).select(STAGING_COLUMNS)
 
 

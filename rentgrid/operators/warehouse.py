@@ -16,6 +16,7 @@ from rentgrid.functions import cleaning as C
 from rentgrid.functions import dimensions as D
 from rentgrid.operators.joins import broadcast_if_small
 from rentgrid.operators.keys import assign_dense_keys
+from rentgrid.session import pin
 from rentgrid.schemas import (
     DIM_DATE_COLUMNS,
     DIM_LISTING_COLUMNS,
@@ -171,7 +172,7 @@ def fact_wide(
 
     Carries the fact columns and the enriched-mart columns together, so the
     fact and the listing-level mart come from one join instead of joining the
-    fact back to its dimensions.  The result is checkpointed.
+    fact back to its dimensions.  The result is written once and read back.
     """
     rows = fact_join(staging, dim_listing, dim_location, dim_property, dim_date)
     # Ties on (listing_id, loaded_at) are broken by every other column, so a
@@ -252,15 +253,15 @@ def fact_quarantine(staging: DataFrame) -> DataFrame:
 class StarSchema:
     """The four dimensions and the wide fact built from one staging frame.
 
-    Staging is checkpointed once, since every dimension and the fact read it.
+    Staging is written once, since every dimension and the fact read it.
     """
 
     def __init__(self, staging: DataFrame, materialize_staging: bool = True):
-        self.staging = staging.checkpoint(eager=True) if materialize_staging else staging
+        self.staging = pin(staging, "staging") if materialize_staging else staging
         self.dim_listing = build_dim_listing(self.staging)
         self.dim_location = build_dim_location(self.staging)
         self.dim_property = build_dim_property(self.staging)
-        self.dim_date = build_dim_date(self.staging).checkpoint(eager=True)
+        self.dim_date = pin(build_dim_date(self.staging), "dim_date")
         self.wide = fact_wide(self.staging, self.dim_listing, self.dim_location, self.dim_property, self.dim_date)
 
     @property

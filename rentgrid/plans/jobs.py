@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rentgrid.operators import marts, staging as stg, warehouse as wh
-from rentgrid.session import apply_runtime_conf
+from rentgrid.session import apply_runtime_conf, pin
 from rentgrid.sources.tables import read_raw_listings
 
 
@@ -151,7 +151,7 @@ def monthly_rent_by_fsa(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def location_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
-    staged = _staged(spark, source_dir).checkpoint(eager=True)
+    staged = pin(_staged(spark, source_dir), "staging")
     return an.location_conflicts(wh.build_dim_location(staged), staged)
 
 
@@ -189,7 +189,7 @@ from rentgrid.sources import pages as pg  # noqa: E402
 def _scan(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pages parsed once and pinned, since every crawl job reads them twice."""
     apply_runtime_conf(spark)
-    return pg.scan_pages(read_table(spark, source_dir, "listing_pages")).checkpoint(eager=True)
+    return pin(pg.scan_pages(read_table(spark, source_dir, "listing_pages")), "pages")
 
 
 def validate_search_pages(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -228,7 +228,7 @@ from rentgrid.sources import raw_load as rl  # noqa: E402
 
 def ingest_pages_to(spark: SparkSession, pages: DataFrame, out_dir: str) -> DataFrame:
     """Write the extract (and the unusable page rows beside it); return the extract read back."""
-    scan = pg.scan_pages(pages).checkpoint(eager=True)
+    scan = pin(pg.scan_pages(pages), "pages")
     ex.write_extract(cr.ingest_search_pages(scan), f"{out_dir}/listing_extract")
     (
         scan.where(F.col("problem").isNotNull() & (F.col("edge_pos").isNull()))
@@ -330,7 +330,7 @@ def full_refresh_from_pages(spark: SparkSession, source_dir: str) -> DataFrame:
     runs = read_table(spark, source_dir, "crawl_runs")
     return rf.full_refresh_from_pages(
         spark,
-        lambda: cr.ingest_search_pages(pg.scan_pages(pages).checkpoint(eager=True)),
+        lambda: cr.ingest_search_pages(pin(pg.scan_pages(pages), "pages")),
         raw_rows_from_extract(runs),
         rf.fingerprint(pages, "pages"),
         work_folder(spark, "layers"),
@@ -381,9 +381,9 @@ def listing_history_versions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fair_rent_estimate(spark: SparkSession, source_dir: str) -> DataFrame:
-    latest = an.latest_listings(_star(spark, source_dir).enriched).checkpoint(eager=True)
+    latest = pin(an.latest_listings(_star(spark, source_dir).enriched), "latest")
     model_path = f"{work_folder(spark, 'fair_rent')}/model"
-    return fr.fair_rent_estimate(latest, model_path).checkpoint(eager=True)
+    return pin(fr.fair_rent_estimate(latest, model_path), "fair_rent")
 
 
 def undervalued_listings(spark: SparkSession, source_dir: str) -> DataFrame:

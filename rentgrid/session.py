@@ -58,3 +58,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder under the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/rentgrid/{purpose}/{uuid.uuid4().hex}"
+
+
+def pin(df, purpose: str = "pinned"):
+    """Write a frame once to the shared checkpoint folder and read it back.
+
+    Cuts the lineage like a reliable checkpoint, but computes the input once
+    (a checkpoint without a cache computes it twice) and stores it as
+    columnar Parquet; a lost executor re-reads files instead of recomputing.
+    """
+    spark = df.sparkSession
+    path = work_folder(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

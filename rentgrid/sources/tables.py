@@ -13,9 +13,27 @@ def table_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
+# Tables whose rows carry the heavy work (cleaning, JSON parsing).
+WIDE_TABLES = {"raw_listings", "listing_pages", "listing_extract"}
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    A table stored as one large row group is read by a single task, and so
+    would be every narrow step after it; a round-robin repartition fixes that.
+    Inputs already split into many files pass through untouched (no shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read one stored table as written."""
-    return spark.read.parquet(table_path(source_dir, name))
+    df = spark.read.parquet(table_path(source_dir, name))
+    return spread(df) if name in WIDE_TABLES else df
 
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
