@@ -293,9 +293,27 @@ def rent_quantiles_by_fsa(latest: DataFrame, accuracy: int = QUANTILE_ACCURACY)
     )
 
 
-def approx_distinct_listings_by_fsa(enriched: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Fact rows and an estimate of distinct listings per FSA (HyperLogLog++, 1% error)."""
-    return enriched.groupBy("postal_fsa").agg(
+EXACT_BELOW = 2000
+
+
+def approx_distinct_listings_by_fsa(enriched: DataFrame, rsd: float = 0.01, exact_below: int = EXACT_BELOW) -> DataFrame:
+    """Fact rows and distinct listings per FSA: a HyperLogLog++ sketch for large groups.
+
+    The sketch (1% standard error) merges map-side.  In a small group a single
+    register collision is already a large relative error, so groups the sketch
+    puts below ``exact_below`` are counted exactly; those groups are small by
+    definition, so the exact pass reads little.
+    """
+    est = enriched.groupBy("postal_fsa").agg(
         F.count(F.lit(1)).alias("fact_rows"),
-        F.approx_count_distinct("listing_id", rsd).alias("approx_listings"),
+        F.approx_count_distinct("listing_id", rsd).alias("_sketch"),
+    )
+    small = broadcast_if_small(est.where(F.col("_sketch") < exact_below).select(F.col("postal_fsa").alias("_fsa")))
+    exact = (
+        enriched.join(small, enriched["postal_fsa"].eqNullSafe(small["_fsa"]), "left_semi")
+        .groupBy(F.col("postal_fsa").alias("_fsa"))
+        .agg(F.countDistinct("listing_id").alias("_exact"))
+    )
+    return est.join(exact, est["postal_fsa"].eqNullSafe(exact["_fsa"]), "left").select(
+        "postal_fsa", "fact_rows", F.coalesce("_exact", "_sketch").cast("long").alias("approx_listings")
     )

@@ -28,11 +28,17 @@ def api_timestamp(text: Column) -> Column:
 def typed_extract(extract: DataFrame) -> DataFrame:
     """Extract rows with raw types (matched by column name) plus run_id and a bad-date flag."""
     types = {f.name: f.dataType for f in RAW_SCHEMA.fields}
+    present = set(extract.columns)
+
+    def col(name: str) -> Column:
+        # Columns are matched by name; one the extract lacks loads as NULL.
+        return F.col(name) if name in present else F.lit(None).cast(types.get(name, "string"))
+
     cols = []
     for name in RAW_COLUMNS:
         if name == "loaded_at":
             continue
-        c = F.col(name)
+        c = col(name)
         if name in DOUBLE_COLUMNS:
             c = nan_to_null(c.cast("double"))
         elif name in DATE_COLUMNS:
@@ -44,7 +50,7 @@ def typed_extract(extract: DataFrame) -> DataFrame:
         cols.append(c.alias(name))
     bad_date = F.lit(False)
     for name in DATE_COLUMNS:
-        bad_date = bad_date | (F.col(name).isNotNull() & api_timestamp(F.col(name).cast("string")).isNull())
+        bad_date = bad_date | (col(name).isNotNull() & api_timestamp(col(name).cast("string")).isNull())
     return extract.select(F.col("run_id").cast("long").alias("run_id"), *cols, bad_date.alias("_bad_date"))
 
 
