@@ -7,11 +7,27 @@ folder (``spark.checkpoint.dir``), in a new folder per run.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from rentgrid.operators import analytics as an
+from rentgrid.operators import checks as ck
+from rentgrid.operators import crawl as cr
+from rentgrid.operators import fair_rent as fr
+from rentgrid.operators import history as hs
 from rentgrid.operators import marts, staging as stg, warehouse as wh
-from rentgrid.session import apply_runtime_conf, pin
-from rentgrid.sources.tables import read_raw_listings
+from rentgrid.plans import incremental as inc
+from rentgrid.plans import refresh as rf
+from rentgrid.session import apply_runtime_conf, pin, work_folder
+from rentgrid.sources import extract as ex
+from rentgrid.sources import jdbc as jd
+from rentgrid.sources import pages as pg
+from rentgrid.sources import raw_load as rl
+from rentgrid.sources.layers import publish_table
+from rentgrid.sources.tables import read_raw_listings, read_table
+from rentgrid.streaming import jobs as sj
 
 
 def _staged(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -70,9 +86,6 @@ def rent_summary_from_staging(spark: SparkSession, source_dir: str) -> DataFrame
 
 # Checks -------------------------------------------------------------------
 
-from rentgrid.operators import analytics as an  # noqa: E402
-from rentgrid.operators import checks as ck  # noqa: E402
-from rentgrid.sources.tables import read_table  # noqa: E402
 
 
 def raw_key_check(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -182,8 +195,6 @@ def approx_distinct_listings_by_fsa(spark: SparkSession, source_dir: str) -> Dat
 
 # Pages and crawls -----------------------------------------------------------
 
-from rentgrid.operators import crawl as cr  # noqa: E402
-from rentgrid.sources import pages as pg  # noqa: E402
 
 
 def _scan(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -219,11 +230,7 @@ def crawl_run_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # Extract and raw load ---------------------------------------------------------
 
-from pyspark.sql import functions as F  # noqa: E402
 
-from rentgrid.session import work_folder  # noqa: E402
-from rentgrid.sources import extract as ex  # noqa: E402
-from rentgrid.sources import raw_load as rl  # noqa: E402
 
 
 def ingest_pages_to(spark: SparkSession, pages: DataFrame, out_dir: str) -> DataFrame:
@@ -299,9 +306,6 @@ def extract_parquet_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame
 
 # Publishing -----------------------------------------------------------------
 
-from rentgrid.plans import refresh as rf  # noqa: E402
-from rentgrid.sources import jdbc as jd  # noqa: E402
-from rentgrid.sources.layers import publish_table  # noqa: E402
 
 
 
@@ -350,9 +354,7 @@ def jdbc_append_raw(spark: SparkSession, source_dir: str, url: str = LOCAL_JDBC_
 
 # Incremental maintenance ------------------------------------------------------
 
-import datetime as _dt  # noqa: E402
 
-from rentgrid.plans import incremental as inc  # noqa: E402
 
 # Loads before this time form the initial warehouse; later loads are added one by one.
 INCREMENTAL_CUTOFF = _dt.datetime(2025, 1, 1)
@@ -372,8 +374,6 @@ def upsert_dim_listing(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # History and models -----------------------------------------------------------
 
-from rentgrid.operators import fair_rent as fr  # noqa: E402
-from rentgrid.operators import history as hs  # noqa: E402
 
 
 def listing_history_versions(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -392,7 +392,6 @@ def undervalued_listings(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # Streaming --------------------------------------------------------------------
 
-from rentgrid.streaming import jobs as sj  # noqa: E402
 
 
 def stream_raw_to_staging(spark: SparkSession, source_dir: str) -> DataFrame:
