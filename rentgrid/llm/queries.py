@@ -11,6 +11,7 @@ from rentgrid.llm import packing
 from rentgrid.llm.decontamination import with_phrase_hits
 from rentgrid.llm.language_id import learn_languages, with_language
 from rentgrid.llm.simhash import near_duplicate_groups
+from rentgrid.llm.suffix_dedup import remove_repeated_bytes
 from rentgrid.llm.token_counts import with_token_counts
 from rentgrid.llm.window_dedup import remove_repeated_windows
 from rentgrid.sources.tables import table_path
@@ -85,3 +86,12 @@ def repeated_windows(spark: SparkSession, source_dir: str) -> DataFrame:
     cut = remove_repeated_windows(documents(spark, source_dir), window=50)
     n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
     return cut.select("doc_id", "n_words", n_removed.alias("n_removed"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_bytes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is left of every document without 100-byte strings that start earlier."""
+    cut = remove_repeated_bytes(documents(spark, source_dir).select("doc_id", "text"), window=100)
+    n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
+    return cut.select(
+        "doc_id", "n_bytes", n_removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+    )

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from rentgrid.llm.batches import text_steps
 
 # Characters of remembered parts after which a task starts its memory afresh.
-REMEMBERED_CHARS = 10_000_000
+REMEMBERED_CHARS = 8_000_000
 ENDINGS = ".,!?;:"
 
 
@@ -79,11 +79,17 @@ class PartEncoder:
     def whole(self, text: str):
         return self.value(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
+    def values(self, texts: list[str]) -> map:
+        return map(self.value, [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
+
     def learn(self, parts: set[str]) -> None:
         """Remember the value of each new part; None for one that touches other white space."""
-        words, lines = {}, {}
-        for part in parts:
-            line = part[0] == "\n" if part else False
+        self.chars += sum(map(len, parts))
+        words = [p for p in parts if p.isalnum()]
+        self.parts.update(zip(words, self.values([" " + w for w in words])))
+        split = []
+        for part in parts.difference(words):
+            line = part[:1] == "\n"
             body = part[1:] if line else part
             if not body or body[0].isspace() or body[-1].isspace():
                 self.parts[part] = None
@@ -91,23 +97,13 @@ class PartEncoder:
             word = body.rstrip(ENDINGS)
             if not word or not word[-1].isalnum():  # an ending after another sign belongs to it
                 word = body
-            (lines if line else words)[part] = word
-        new = {" " + w for w in words.values() if w not in self.parts}
-        new.update(lines.values())
-        new.update(part[len(w) :] for part, w in words.items())
-        new.update(part[len(w) + 1 :] for part, w in lines.items())
-        new = list(new)
-        encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        values = {x: self.value(e.ids) for x, e in zip(new, encoded)}
-        for part, word in words.items():
-            found = self.parts.get(word)
-            if found is None:
-                found = self.parts[word] = values[" " + word]
-            if len(word) < len(part):
-                self.parts[part] = found + values[part[len(word) :]]
-        for part, word in lines.items():
-            self.parts[part] = self.first + values[word] + values[part[len(word) + 1 :]]
-        self.chars += sum(map(len, parts))
+            split.append((part, line, word, body[len(word) :]))
+        new = {word if line else " " + word for _, line, word, _ in split if line or word not in self.parts}
+        new = [*new.union(end for *_, end in split)]
+        values = dict(zip(new, self.values(new)))
+        for part, line, word, end in split:
+            found = self.first + values[word] if line else self.parts.get(word)
+            self.parts[part] = (values[" " + word] if found is None else found) + values[end]
 
     def __call__(self, texts: list[str]) -> list:
         if not self.fast:
