@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from rentgrid.llm import packing
 from rentgrid.llm.decontamination import with_phrase_hits
 from rentgrid.llm.language_id import learn_languages, with_language
+from rentgrid.llm.quality_rules import judge_quality
 from rentgrid.llm.simhash import near_duplicate_groups
 from rentgrid.llm.suffix_dedup import remove_repeated_bytes
 from rentgrid.llm.token_counts import with_token_counts
+from rentgrid.llm.url_filter import judge_urls
 from rentgrid.llm.window_dedup import remove_repeated_windows
 from rentgrid.sources.tables import table_path
 
@@ -95,3 +97,21 @@ def repeated_bytes(spark: SparkSession, source_dir: str) -> DataFrame:
     return cut.select(
         "doc_id", "n_bytes", n_removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def text_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quality measures of every document, and whether the rules keep it."""
+    judged = judge_quality(documents(spark, source_dir), spark.read.parquet(table_path(source_dir, "labels")))
+    return judged.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
+    )
+
+
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+BLOCKED_URLS = ["*spam-**", "*adult-**", "*ads-track**", "*-pills**", "*casino-**", "*-bets**"]  # anywhere in the host
+
+
+def judged_urls(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether each page's URL may be crawled, and the rule that says so."""
+    pages = spark.read.parquet(table_path(source_dir, "pages")).select("page_id", "url")
+    return judge_urls(pages, URL_RULES, BLOCKED_URLS).drop("url")
