@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentgrid.llm.batches import text_steps
-from rentgrid.llm.token_counts import PartEncoder, ids_as_bytes
+from rentgrid.llm.token_counts import ids_as_bytes, task_encoder
 from rentgrid.session import pin
 
 PIECES = "array<struct<piece:int,start:long,length:long,ids:binary>>"
@@ -47,7 +47,7 @@ def tokenized_pieces(
 
     @F.arrow_udf(PIECES)
     def pieces(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = PartEncoder(tokenizer_path, ids_as_bytes)
+        encoder = task_encoder(tokenizer_path, ids_as_bytes)
         for column in columns:
             steps = [
                 pa.array([cut(ids + end) for ids in encoder([t or "" for t in step.to_pylist()])], piece_type)

@@ -15,6 +15,7 @@ import json
 import os
 from array import array
 from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -53,12 +54,13 @@ def splits_at_blanks(path: str) -> bool:
     )
 
 
-def whole_tokens(path: str) -> list[str]:
+def whole_tokens(path: str) -> tuple[str, ...]:
     """Vocabulary strings of a leading blank and a word that encode alone as one token, without the blank."""
     tokenizer = load_tokenizer(path)
     texts = [tokenizer.decode([i], skip_special_tokens=False) for i in range(tokenizer.get_vocab_size())]
     texts = [t for t in texts if t[:1] == " " and t[1:] and not t[1].isspace() and not t[-1].isspace() and "�" not in t]
-    return [t[1:] for t, e in zip(texts, tokenizer.encode_batch(texts, add_special_tokens=False)) if len(e.ids) == 1]
+    encoded = tokenizer.encode_batch(texts, add_special_tokens=False)
+    return tuple(t[1:] for t, e in zip(texts, encoded) if len(e.ids) == 1)
 
 
 class PartEncoder:
@@ -123,6 +125,12 @@ class PartEncoder:
         return out
 
 
+@lru_cache(maxsize=1)
+def task_encoder(path: str, value: Callable[[list[int]], int | bytes], known: tuple[str, ...] = ()) -> PartEncoder:
+    """One encoder per worker process: later tasks find the parts that earlier ones learned."""
+    return PartEncoder(path, value, known)
+
+
 def ids_as_bytes(ids: list[int]) -> bytes:
     """Token ids as little-endian unsigned 32-bit numbers."""
     return array("I", ids).tobytes()
@@ -134,11 +142,11 @@ def with_token_counts(docs: DataFrame, tokenizer_path: str, text_col: str = "tex
     NULL and empty texts have none.  Special strings inside a text are handled as
     the tokenizer does by default.  A column already named ``into`` is replaced.
     """
-    known = docs.sparkSession.sparkContext.broadcast(whole_tokens(tokenizer_path) if splits_at_blanks(tokenizer_path) else [])
+    known = docs.sparkSession.sparkContext.broadcast(whole_tokens(tokenizer_path) if splits_at_blanks(tokenizer_path) else ())
 
     @F.arrow_udf("long")
     def count(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = PartEncoder(tokenizer_path, len, known.value)
+        encoder = task_encoder(tokenizer_path, len, known.value)
         for column in columns:
             counts = [n for step in text_steps(column) for n in encoder([t or "" for t in step.to_pylist()])]
             yield pa.array(counts, pa.int64())
