@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentgrid.functions import cleaning as C
-from rentgrid.operators.joins import broadcast_if_small
 from rentgrid.schemas import LOCATION_COLUMNS
 
 LATEST_ATTRS = [
@@ -28,11 +27,13 @@ LATEST_ATTRS = [
 
 
 def latest_listings(enriched: DataFrame) -> DataFrame:
-    """Each listing's fact row with the greatest loaded_at (ties: greatest remaining values)."""
-    best = F.max(F.struct("loaded_at", *LATEST_ATTRS)).alias("_b")
-    return enriched.groupBy("listing_id").agg(best).select(
-        "listing_id", "_b.loaded_at", *[f"_b.{a}" for a in LATEST_ATTRS]
-    )
+    """Each listing's fact row with the greatest loaded_at (ties: greatest remaining values).
+
+    ``listing_name`` is part of it if the rows carry it.
+    """
+    attrs = [a for a in LATEST_ATTRS if a in enriched.columns]
+    best = F.max(F.struct("loaded_at", *attrs)).alias("_b")
+    return enriched.groupBy("listing_id").agg(best).select("listing_id", "_b.loaded_at", *[f"_b.{a}" for a in attrs])
 
 
 def listing_load_rents(enriched: DataFrame) -> DataFrame:
@@ -203,7 +204,6 @@ def rent_summary_by_area(enriched: DataFrame, crawl_runs: DataFrame) -> DataFram
         .groupBy(F.col("loaded_at").alias("_t"))
         .agg(F.min("search_area").alias("_area"))
     )
-    areas = broadcast_if_small(areas)
     rows = enriched.join(areas, enriched["loaded_at"] == areas["_t"], "left").withColumn(
         "search_area", F.coalesce("_area", F.lit("unknown"))
     )
@@ -293,27 +293,13 @@ def rent_quantiles_by_fsa(latest: DataFrame, accuracy: int = QUANTILE_ACCURACY)
     )
 
 
-EXACT_BELOW = 2000
-
+def approx_distinct_listings_by_fsa(enriched: DataFrame, lg_entries: int = 14) -> DataFrame:
+    """Fact rows and distinct listings per FSA, estimated by a theta sketch.
 
-def approx_distinct_listings_by_fsa(enriched: DataFrame, rsd: float = 0.01, exact_below: int = EXACT_BELOW) -> DataFrame:
-    """Fact rows and distinct listings per FSA: a HyperLogLog++ sketch for large groups.
-
-    The sketch (1% standard error) merges map-side.  In a small group a single
-    register collision is already a large relative error, so groups the sketch
-    puts below ``exact_below`` are counted exactly; those groups are small by
-    definition, so the exact pass reads little.
+    The sketch merges map-side and keeps up to ``2**lg_entries`` hashes per group:
+    smaller groups are exact, the standard error of larger ones is below 1%.
     """
-    est = enriched.groupBy("postal_fsa").agg(
-        F.count(F.lit(1)).alias("fact_rows"),
-        F.approx_count_distinct("listing_id", rsd).alias("_sketch"),
-    )
-    small = broadcast_if_small(est.where(F.col("_sketch") < exact_below).select(F.col("postal_fsa").alias("_fsa")))
-    exact = (
-        enriched.join(small, enriched["postal_fsa"].eqNullSafe(small["_fsa"]), "left_semi")
-        .groupBy(F.col("postal_fsa").alias("_fsa"))
-        .agg(F.countDistinct("listing_id").alias("_exact"))
-    )
-    return est.join(exact, est["postal_fsa"].eqNullSafe(exact["_fsa"]), "left").select(
-        "postal_fsa", "fact_rows", F.coalesce("_exact", "_sketch").cast("long").alias("approx_listings")
+    sketch = F.theta_sketch_agg("listing_id", lg_entries)
+    return enriched.groupBy("postal_fsa").agg(
+        F.count(F.lit(1)).alias("fact_rows"), F.theta_sketch_estimate(sketch).alias("approx_listings")
     )

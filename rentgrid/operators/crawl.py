@@ -5,14 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rentgrid.operators.joins import broadcast_if_small
 from rentgrid.schemas import PAGE_EXTRACT_COLUMNS
 from rentgrid.sources.pages import NODE_FIELDS, chosen_pages, complete_crawls, page_rows
 
 
 def _used_edges(scan: DataFrame, chosen: DataFrame) -> DataFrame:
     """Edge rows of the chosen page of each (crawl, batch)."""
-    used = broadcast_if_small(chosen.select("page_id"))
+    used = chosen.select("page_id")
     return scan.where(F.col("edge_pos").isNotNull()).join(used, "page_id", "left_semi")
 
 
@@ -70,7 +69,7 @@ def crawl_completeness(scan: DataFrame, crawl_runs: DataFrame) -> DataFrame:
         .groupBy("crawl_id")
         .agg(F.count(F.lit(1)).alias("_have"))
     )
-    areas = broadcast_if_small(crawl_runs.select("run_id", "search_area"))
+    areas = crawl_runs.select("run_id", "search_area")
     out = (
         stored.join(last_used, "crawl_id", "left")
         .join(edges, "crawl_id", "left")

@@ -1,24 +1,8 @@
-"""Join helpers with a checked broadcast."""
+"""Join conditions."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Largest row count of a side that is broadcast; beyond it the join shuffles
-# both sides (and adaptive execution may still pick a broadcast at run time).
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast only when the side is proven small by counting it.
-
-    Meant for materialized or cheap sides (dimensions, per-run tables); the
-    count reads at most ``max_rows + 1`` rows.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]):
     """Equi-join condition where NULL matches NULL."""

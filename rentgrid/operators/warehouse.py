@@ -3,18 +3,16 @@
 Dimensions are built from all staged rows.  The listing and location
 dimensions grow with the data and are joined with a shuffle (adaptive
 execution splits the partition of the one building that holds a tenth of all
-rows); the property and date dimensions are bounded by the number of types
-and load dates and are broadcast after a size check.
+rows); Spark broadcasts the property and date dimensions while they are small.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentgrid.functions import cleaning as C
 from rentgrid.functions import dimensions as D
-from rentgrid.operators.joins import broadcast_if_small
 from rentgrid.operators.keys import assign_dense_keys
 from rentgrid.session import pin
 from rentgrid.schemas import (
@@ -104,29 +102,15 @@ def _prefixed(df: DataFrame, cols: list[str], prefix: str = "_d_") -> DataFrame:
     return df.select([F.col(c).alias(prefix + c) if c in cols else F.col(c) for c in df.columns])
 
 
-def fact_join(
-    staging: DataFrame,
-    dim_listing: DataFrame,
-    dim_location: DataFrame,
-    dim_property: DataFrame,
-    dim_date: DataFrame,
-    check_sizes: bool = True,
-) -> DataFrame:
-    """Valid staged rows joined to all four dimensions, with unit rents; no snapshot key yet.
-
-    With ``check_sizes`` the property and date dimensions are counted and
-    broadcast when small; otherwise adaptive execution chooses at run time.
-    """
-    pt = F.col("property_type")
-    rows = (
+def fact_measures(staging: DataFrame, *more: Column) -> DataFrame:
+    """Valid staged rows with a place and a load time: id, location, the given columns, rents and sizes."""
+    return (
         fact_filter(staging)
         .where(~C.all_null(*[F.col(c) for c in LOCATION_COLUMNS]) & F.col("loaded_at").isNotNull())
         .select(
             "listing_id",
             *LOCATION_COLUMNS,
-            D.property_type_key(pt).alias("_ptype"),
-            D.property_group(pt).alias("_pgroup"),
-            F.to_date("loaded_at").alias("_load_date"),
+            *more,
             F.col("rent_min_clean").alias("rent_min"),
             F.col("rent_max_clean").alias("rent_max"),
             F.col("rent_avg").alias("rent_representative"),
@@ -140,6 +124,44 @@ def fact_join(
             "loaded_at",
         )
     )
+
+
+def enriched_rows(staging: DataFrame, names: bool = False) -> DataFrame:
+    """The listing-level mart without surrogate keys, straight from staging.
+
+    A staged row settles every column but the listing's latest name, which costs a
+    join and so is added only on request.
+    """
+    pt, day = F.col("property_type"), F.to_date("loaded_at")
+    rows = fact_measures(
+        staging,
+        D.postal_fsa(F.col("postal_code")).alias("postal_fsa"),
+        D.property_type_key(pt).alias("property_type"),
+        D.property_group(pt).alias("property_group"),
+        F.lit(False).alias("is_auxiliary_listing"),
+        day.alias("full_date"),
+        F.year(day).alias("year"),
+        F.month(day).alias("month"),
+        F.quarter(day).alias("quarter"),
+    )
+    return rows.join(latest_per_listing(staging).select("listing_id", "listing_name"), "listing_id") if names else rows
+
+
+def fact_join(
+    staging: DataFrame,
+    dim_listing: DataFrame,
+    dim_location: DataFrame,
+    dim_property: DataFrame,
+    dim_date: DataFrame,
+) -> DataFrame:
+    """Valid staged rows joined to all four dimensions, with unit rents; no snapshot key yet."""
+    pt = F.col("property_type")
+    rows = fact_measures(
+        staging,
+        D.property_type_key(pt).alias("_ptype"),
+        D.property_group(pt).alias("_pgroup"),
+        F.to_date("loaded_at").alias("_load_date"),
+    )
     listings = dim_listing.select("listing_key", "listing_id", "listing_name")
     rows = rows.join(listings, "listing_id")
 
@@ -150,14 +172,13 @@ def fact_join(
         cond = term if cond is None else cond & term
     rows = rows.join(locs, cond).drop(*["_d_" + c for c in LOCATION_COLUMNS])
 
-    props = broadcast_if_small(dim_property) if check_sizes else dim_property
+    props = dim_property
     rows = rows.join(
         props,
         (rows["_ptype"] == props["property_type"]) & (rows["_pgroup"] == props["property_group"]),
     ).drop("_ptype", "_pgroup")
 
     dates = dim_date.select("date_key", "full_date", "year", "month", "quarter")
-    dates = broadcast_if_small(dates) if check_sizes else dates
     return rows.join(dates, rows["_load_date"] == dates["full_date"]).drop("_load_date")
 
 
@@ -217,8 +238,8 @@ def listing_enriched(
     j = (
         fact.join(dim_listing.select("listing_key", "listing_id", "listing_name"), "listing_key")
         .join(dim_location, "location_key")
-        .join(broadcast_if_small(dim_property), "property_key")
-        .join(broadcast_if_small(dim_date.select("date_key", "full_date", "year", "month", "quarter")), "date_key")
+        .join(dim_property, "property_key")
+        .join(dim_date.select("date_key", "full_date", "year", "month", "quarter"), "date_key")
     )
     return j.select(ENRICHED_COLUMNS)
 

@@ -1,201 +1,155 @@
 """Incremental maintenance: add loads one at a time without rebuilding.
 
 Surrogate keys are handed out once, when a member is first inserted, and never
-change.  Incremental keys need not be dense, only unique and never reused, so
-a load's new members are keyed ``offset + monotonically_increasing_id()`` as
-they are written, and the next offset is one past the largest key of that
-load's written partition.  No sort or count is needed to hand out keys.
-
-Dimensions and facts are append-only folders partitioned by the load that
-added the rows, so adding a load writes only that load's partitions, and
-adding a load a second time is detected and changes nothing.
+change.  They need not be dense, only unique and never reused: a load's new
+members are keyed ``next key + monotonically_increasing_id()`` as they are
+written, and the write itself reports the largest.
+
+Each load writes new folders only, and then one manifest as its last step.  The
+manifest names the loads added, the folders that make up each table and the next
+keys.  A load that stopped half-way has no manifest: its folders are never read,
+and adding it again starts from the same state.  A load that a manifest names is
+not added again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+import uuid
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rentgrid.functions import dimensions as D
 from rentgrid.operators import staging as stg
 from rentgrid.operators import warehouse as wh
+from rentgrid.operators.joins import null_safe_on
 from rentgrid.schemas import FACT_COLUMNS, LOCATION_COLUMNS
 
-LOAD_PARTITION = "added_by"
-INITIAL_TAG = "0"  # sorts before every load tag
+INITIAL_TAG = "initial"
+# Folders of a table after which its next load writes them together as one.
+FOLDERS_BEFORE_MERGE = 24
 
 
 def load_tag(ts) -> str:
-    """A text tag per load that sorts like the load time; a NULL time sorts first."""
-    return ts.strftime("%Y%m%dT%H%M%S%f") if ts is not None else INITIAL_TAG
-
-
-def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    p, fs = _hadoop_fs(spark, path)
-    return bool(fs.exists(p))
-
-
-class KeyRange:
-    """Hands out unique, never reused keys for batches of new members."""
-
-    def __init__(self, start: int = 0):
-        self.next = start + 1
-
-    def assign(self, rows: DataFrame, key: str) -> DataFrame:
-        """Key the rows from the current offset; call ``advance`` once they are written."""
-        # rebalance lets adaptive execution size the written files to the data.
-        return rows.hint("rebalance").withColumn(key, F.lit(self.next) + F.monotonically_increasing_id())
-
-    def advance(self, largest):
-        if largest is not None:
-            self.next = max(self.next, int(largest) + 1)
-
-
-def _null_safe_anti(candidates: DataFrame, existing: DataFrame | None, cols: list[str]) -> DataFrame:
-    if existing is None:
-        return candidates
-    ex = existing.select(*[F.col(c).alias("_e_" + c) for c in cols])
-    cond = None
-    for c in cols:
-        term = candidates[c].eqNullSafe(ex["_e_" + c])
-        cond = term if cond is None else cond & term
-    return candidates.join(ex, cond, "left_anti")
+    """The name of a load: its time, or ``none`` for rows without one."""
+    return ts.isoformat() if ts is not None else "none"
 
 
-class AppendOnlyTable:
-    """A Parquet folder of per-load partitions."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark, self.path = spark, path
-
-    def exists(self) -> bool:
-        return _exists(self.spark, self.path)
-
-    def read(self) -> DataFrame | None:
-        return self.spark.read.parquet(self.path).drop(LOAD_PARTITION) if self.exists() else None
-
-    def append(self, df: DataFrame, tag: str) -> None:
-        """Write one load's rows into its own partition folder, replacing only that folder."""
-        df.write.mode("overwrite").parquet(f"{self.path}/{LOAD_PARTITION}={tag}")
-
-    def tags(self) -> set[str]:
-        if not self.exists():
-            return set()
-        return {r[0] for r in self.spark.read.parquet(self.path).select(LOAD_PARTITION).distinct().collect()}
-
-    def max_of(self, col: str) -> int:
-        return (self.read().agg(F.max(col)).first()[0] or 0) if self.exists() else 0
-
-    def largest(self, tag: str, col: str):
-        """The largest value of ``col`` among the rows one load added (reads that partition only)."""
-        path = f"{self.path}/{LOAD_PARTITION}={tag}"
-        if not _exists(self.spark, path):
-            return self.spark.range(1).select(F.lit(None).cast("long").alias("k"))
-        return self.spark.read.parquet(path).agg(F.max(col).alias("k"))
-
-
-class ListingDimension:
-    """Listing keys (one row per listing, given at first insert) and per-load versions."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.keys = AppendOnlyTable(spark, f"{root}/listing_keys")
-        self.versions = AppendOnlyTable(spark, f"{root}/listing_versions")
-        self.key_range = KeyRange(self.keys.max_of("listing_key"))
-
-    def merge(self, staged: DataFrame, tag: str) -> None:
-        """Insert unseen listing ids with new keys; record the batch's latest row of every listing."""
-        latest = wh.latest_per_listing(staged)
-        new_ids = _null_safe_anti(latest.select("listing_id"), self.keys.read(), ["listing_id"])
-        self.keys.append(self.key_range.assign(new_ids, "listing_key"), tag)
-        self.key_range.advance(self.keys.largest(tag, "listing_key").first()[0])
-        self.versions.append(latest.withColumn("_version", F.lit(tag)), tag)
-
-    def key_lookup(self) -> DataFrame:
-        """listing_key by listing_id (no attributes), for keying facts."""
-        return self.keys.read().select("listing_key", "listing_id", F.lit(None).cast("string").alias("listing_name"))
-
-    def current(self) -> DataFrame:
-        """One row per listing: its key and the attributes of its latest version."""
-        current = self.versions.read().groupBy("listing_id").agg(
-            F.max(F.struct("_version", "loaded_at", "listing_name", "created_date", "modified_date", "verified")).alias("_v")
-        )
-        return self.keys.read().join(current, "listing_id").select(
-            "listing_key",
-            "listing_id",
-            "_v.listing_name",
-            "_v.created_date",
-            "_v.modified_date",
-            "_v.verified",
-            "_v.loaded_at",
-        )
-
-
-class IncrementalWarehouse:
-    """Dimensions and facts under ``root``, grown one load at a time."""
+class LoadedTables:
+    """Append-only tables under ``root`` that grow by whole loads."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.listings = ListingDimension(spark, self.root)
-        self.locations = AppendOnlyTable(spark, f"{self.root}/dim_location")
-        self.properties = AppendOnlyTable(spark, f"{self.root}/dim_property")
-        self.dates = AppendOnlyTable(spark, f"{self.root}/dim_date")
-        self.facts = AppendOnlyTable(spark, f"{self.root}/fact")
-        self.location_keys = KeyRange(self.locations.max_of("location_key"))
-        self.property_keys = KeyRange(self.properties.max_of("property_key"))
-        self.snapshot_keys = KeyRange(self.facts.max_of("snapshot_key"))
-        self.loads = self.facts.tags()
-
-    def dims(self, listing_attributes: bool = True) -> dict[str, DataFrame]:
-        return {
-            "dim_listing": self.listings.current().drop("loaded_at") if listing_attributes else self.listings.key_lookup(),
-            "dim_location": self.locations.read(),
-            "dim_property": self.properties.read(),
-            "dim_date": self.dates.read(),
-        }
-
-    def add(self, raw_batch: DataFrame, tag: str) -> bool:
-        """Merge one load (or the initial batch); False when it was added before."""
-        if tag in self.loads:
-            return False
-        staged = stg.stage_listings(raw_batch)
-        self.listings.merge(staged, tag)
-
-        locs = wh.distinct_locations(staged).withColumn("postal_fsa", D.postal_fsa(F.col("postal_code")))
-        new_locs = _null_safe_anti(locs, self.locations.read(), LOCATION_COLUMNS)
-        self.locations.append(self.location_keys.assign(new_locs, "location_key"), tag)
-
-        pt = F.col("property_type")
-        props = (
-            staged.select(D.property_type_key(pt).alias("property_type"), D.property_group(pt).alias("property_group"))
-            .distinct()
-            .withColumn("is_auxiliary_listing", F.lit(False))
-        )
-        new_props = _null_safe_anti(props, self.properties.read(), ["property_type", "property_group"])
-        self.properties.append(self.property_keys.assign(new_props, "property_key"), tag)
-
-        self.dates.append(_null_safe_anti(wh.build_dim_date(staged), self.dates.read(), ["full_date"]), tag)
-
-        rows = wh.fact_join(staged, **self.dims(listing_attributes=False), check_sizes=False)
-        self.facts.append(self.snapshot_keys.assign(rows, "snapshot_key").select(FACT_COLUMNS), tag)
-
-        # One small job reads the largest new key of each table this load wrote.
-        largest = (
-            self.locations.largest(tag, "location_key")
-            .unionByName(self.properties.largest(tag, "property_key"))
-            .unionByName(self.facts.largest(tag, "snapshot_key"))
-            .collect()
-        )
-        for keys, row in zip([self.location_keys, self.property_keys, self.snapshot_keys], largest):
-            keys.advance(row["k"])
-        self.loads.add(tag)
-        return True
+        self.spark, self.root = spark, root.rstrip("/")
+        self._path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        self._fs = self._path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self.state = {"loads": [], "tables": {}, "next": {}, "schemas": {}}
+        names = self._manifests()
+        if names:
+            stream = self._fs.open(self._path(f"{self.root}/_manifests/{names[-1]}"))
+            try:
+                self.state = json.loads(bytes(stream.readAllBytes()).decode())
+            finally:
+                stream.close()
+
+    def _manifests(self) -> list[str]:
+        folder = self._path(f"{self.root}/_manifests")
+        if not self._fs.exists(folder):
+            return []
+        return sorted(s.getPath().getName() for s in self._fs.listStatus(folder) if s.getPath().getName().endswith(".json"))
+
+    def has(self, tag: str) -> bool:
+        return tag in self.state["loads"]
+
+    def read(self, table: str) -> DataFrame | None:
+        """All rows of a table, this load's included; None before its first row."""
+        folders = self.state["tables"].get(table)
+        if not folders:
+            return None
+        schema = T.StructType.fromJson(self.state["schemas"][table])
+        return self.spark.read.schema(schema).parquet(*folders)
+
+    def append(self, table: str, rows: DataFrame, key: str | None = None) -> None:
+        """Write rows in a new folder; those with a NULL ``key`` get a new one."""
+        start = self.state["next"].get(table, 1)
+        if key is not None:
+            given = F.lit(start) + F.monotonically_increasing_id()
+            rows = rows.withColumn(key, F.coalesce(F.col(key), given) if key in rows.columns else given)
+        seen = Observation()
+        rows = rows.observe(seen, F.count("*").alias("rows"), F.max(key or F.lit(0)).cast("long").alias("largest"))
+        path = f"{self.root}/{table}/{uuid.uuid4().hex}"
+        rows.write.parquet(path)
+        if not seen.get["rows"]:
+            return
+        self.state["schemas"].setdefault(table, rows.schema.jsonValue())
+        self.state["tables"].setdefault(table, []).append(path)
+        if key is not None:
+            self.state["next"][table] = max(start, seen.get["largest"] + 1)
+
+    def commit(self, tag: str) -> None:
+        """Make the load's rows part of the tables; merges small folders now and then."""
+        for table, folders in self.state["tables"].items():
+            if len(folders) > FOLDERS_BEFORE_MERGE:
+                path = f"{self.root}/{table}/{uuid.uuid4().hex}"
+                self.read(table).hint("rebalance").write.parquet(path)
+                self.state["tables"][table] = [path]
+        self.state["loads"].append(tag)
+        name = f"{self.root}/_manifests/{len(self.state['loads']):09d}"
+        stream = self._fs.create(self._path(f"{name}.tmp"), True)
+        try:
+            stream.write(bytearray(json.dumps(self.state).encode()))
+        finally:
+            stream.close()
+        if not self._fs.rename(self._path(f"{name}.tmp"), self._path(f"{name}.json")):
+            raise RuntimeError(f"another writer has added a load to {self.root}")
+
+
+def _unseen(candidates: DataFrame, existing: DataFrame | None, cols: list[str]) -> DataFrame:
+    return candidates if existing is None else candidates.join(existing, null_safe_on(candidates, existing, cols), "left_anti")
+
+
+def merge_listings(tables: LoadedTables, staged: DataFrame) -> None:
+    """Record the load's latest row of each listing, under its old key or a new one."""
+    latest = wh.latest_per_listing(staged)
+    known = listing_keys(tables)
+    if known is not None:
+        latest = latest.join(known, "listing_id", "left")
+    tables.append("dim_listing", latest.withColumn("_load", F.lit(len(tables.state["loads"]))), "listing_key")
+
+
+def listing_keys(tables: LoadedTables) -> DataFrame | None:
+    rows = tables.read("dim_listing")
+    return None if rows is None else rows.groupBy("listing_id").agg(F.min("listing_key").alias("listing_key"))
+
+
+def current_listings(tables: LoadedTables) -> DataFrame:
+    """One row per listing: its key and the attributes of the latest load that had it."""
+    kept = ["loaded_at", "listing_name", "created_date", "modified_date", "verified"]
+    latest = tables.read("dim_listing").groupBy("listing_key", "listing_id").agg(F.max(F.struct("_load", *kept)).alias("_v"))
+    return latest.select("listing_key", "listing_id", *[f"_v.{c}" for c in [*kept[1:], kept[0]]])
+
+
+def add_load(tables: LoadedTables, staged: DataFrame, tag: str) -> bool:
+    """Merge one load's staged rows into the star schema; False when it was added before."""
+    if tables.has(tag):
+        return False
+    merge_listings(tables, staged)
+    locations = wh.distinct_locations(staged).withColumn("postal_fsa", D.postal_fsa(F.col("postal_code")))
+    tables.append("dim_location", _unseen(locations, tables.read("dim_location"), LOCATION_COLUMNS), "location_key")
+    kind = F.col("property_type")
+    kinds = staged.select(
+        D.property_type_key(kind).alias("property_type"), D.property_group(kind).alias("property_group"), F.lit(False).alias("is_auxiliary_listing")
+    ).distinct()
+    tables.append("dim_property", _unseen(kinds, tables.read("dim_property"), ["property_type", "property_group"]), "property_key")
+    tables.append("dim_date", _unseen(wh.build_dim_date(staged), tables.read("dim_date"), ["full_date"]))
+    dims = {name: tables.read(name) for name in ("dim_location", "dim_property", "dim_date")}
+    if all(d is not None for d in dims.values()):
+        keys = listing_keys(tables).withColumn("listing_name", F.lit(None).cast("string"))
+        facts = wh.fact_join(staged, keys, **dims)
+        tables.append("fact", facts.withColumn("snapshot_key", F.lit(None).cast("long")).select(FACT_COLUMNS), "snapshot_key")
+    tables.commit(tag)
+    return True
 
 
 FACT_NATURAL_COLUMNS = [
@@ -215,9 +169,17 @@ FACT_NATURAL_COLUMNS = [
 ]
 
 
-def load_times(raw: DataFrame) -> list:
-    """The distinct load times in ascending order (a short list: one per crawl run)."""
-    return [r[0] for r in raw.select("loaded_at").distinct().orderBy(F.col("loaded_at").asc_nulls_first()).collect()]
+def staged_by_load(raw: DataFrame, path: str) -> dict:
+    """Stage all loads once, one folder each, so that adding one reads only its own rows."""
+    spark = raw.sparkSession
+    staged = stg.stage_listings(raw)
+    staged.withColumn("_load", F.coalesce(F.date_format("loaded_at", "yyyyMMddHHmmssSSSSSS"), F.lit("none"))).repartition(
+        "_load"
+    ).write.partitionBy("_load").parquet(path)
+    times = raw.select("loaded_at").distinct().orderBy(F.col("loaded_at").asc_nulls_first()).collect()
+    rows = spark.read.schema(T.StructType([*staged.schema.fields, T.StructField("_load", T.StringType())])).parquet(path)
+    name = lambda ts: ts.strftime("%Y%m%d%H%M%S%f") if ts is not None else "none"
+    return {ts: rows.where(F.col("_load") == name(ts)).drop("_load") for (ts,) in times}
 
 
 def incremental_snapshot_load(spark: SparkSession, raw: DataFrame, root: str, first_cutoff) -> DataFrame:
@@ -225,18 +187,19 @@ def incremental_snapshot_load(spark: SparkSession, raw: DataFrame, root: str, fi
 
     Returns the final facts with natural keys in place of surrogate keys.
     """
-    house = IncrementalWarehouse(spark, root)
-    house.add(raw.where(F.col("loaded_at") < F.lit(first_cutoff)), INITIAL_TAG)
+    tables = LoadedTables(spark, f"{root}/warehouse")
+    add_load(tables, stg.stage_listings(raw.where(F.col("loaded_at") < F.lit(first_cutoff))), INITIAL_TAG)
     later = raw.where(F.col("loaded_at") >= F.lit(first_cutoff))
-    for ts in load_times(later):
-        house.add(later.where(F.col("loaded_at") == F.lit(ts)), load_tag(ts))
-    dims = house.dims()
+    for ts, staged in staged_by_load(later, f"{root}/staged/{uuid.uuid4().hex}").items():
+        add_load(tables, staged, load_tag(ts))
+    facts = tables.read("fact")
+    if facts is None:
+        raise ValueError("no load holds a valid listing")
     return (
-        house.facts.read()
-        .join(dims["dim_listing"].select("listing_key", "listing_id"), "listing_key")
-        .join(dims["dim_location"].drop("postal_fsa"), "location_key")
-        .join(dims["dim_property"].drop("is_auxiliary_listing"), "property_key")
-        .join(dims["dim_date"].select("date_key", "full_date"), "date_key")
+        facts.join(listing_keys(tables), "listing_key")
+        .join(tables.read("dim_location").drop("postal_fsa"), "location_key")
+        .join(tables.read("dim_property").drop("is_auxiliary_listing"), "property_key")
+        .join(tables.read("dim_date").select("date_key", "full_date"), "date_key")
         .select(FACT_NATURAL_COLUMNS)
     )
 
@@ -244,15 +207,12 @@ def incremental_snapshot_load(spark: SparkSession, raw: DataFrame, root: str, fi
 def upsert_dim_listing(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame:
     """Maintain the listing dimension load by load: insert unseen ids, update known ones.
 
-    Keys are given at first insert and never change.  Returns the final
-    dimension with the load time of the row kept.
+    Keys are given at first insert and never change.  Returns the final dimension
+    with the load time of the row kept.
     """
-    dim = ListingDimension(spark, root)
-    done = dim.versions.tags()
-    for ts in load_times(raw):
-        tag = load_tag(ts)
-        if tag in done:
-            continue
-        load = raw.where(F.col("loaded_at").isNull() if ts is None else (F.col("loaded_at") == F.lit(ts)))
-        dim.merge(stg.stage_listings(load), tag)
-    return dim.current()
+    tables = LoadedTables(spark, f"{root}/listings")
+    for ts, staged in staged_by_load(raw, f"{root}/staged/{uuid.uuid4().hex}").items():
+        if not tables.has(load_tag(ts)):
+            merge_listings(tables, staged)
+            tables.commit(load_tag(ts))
+    return current_listings(tables)

@@ -39,6 +39,11 @@ def _star(spark: SparkSession, source_dir: str) -> wh.StarSchema:
     return wh.StarSchema(_staged(spark, source_dir))
 
 
+def _enriched(spark: SparkSession, source_dir: str, names: bool = False) -> DataFrame:
+    """Listing-level rows straight from staging, for questions that need no surrogate keys."""
+    return wh.enriched_rows(_staged(spark, source_dir), names)
+
+
 def stage_listings(spark: SparkSession, source_dir: str) -> DataFrame:
     return _staged(spark, source_dir)
 
@@ -77,7 +82,7 @@ def listing_enriched(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def rent_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return marts.rent_summary(_star(spark, source_dir).enriched)
+    return marts.rent_summary(_enriched(spark, source_dir))
 
 
 def rent_summary_from_staging(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -119,23 +124,23 @@ def refresh_consistency_check(spark: SparkSession, source_dir: str) -> DataFrame
 def data_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     apply_runtime_conf(spark)
     raw = read_raw_listings(spark, source_dir)
-    star = wh.StarSchema(stg.stage_listings(raw))
-    return ck.data_quality_report(raw, star.staging, star.fact)
+    staged = pin(stg.stage_listings(raw), "staging")
+    return ck.data_quality_report(raw, staged, wh.enriched_rows(staged))
 
 
 # Analytics ----------------------------------------------------------------
 
 
 def latest_listings(spark: SparkSession, source_dir: str) -> DataFrame:
-    return an.latest_listings(_star(spark, source_dir).enriched)
+    return an.latest_listings(_enriched(spark, source_dir, names=True))
 
 
 def listing_rent_changes(spark: SparkSession, source_dir: str) -> DataFrame:
-    return an.listing_rent_changes(_star(spark, source_dir).enriched)
+    return an.listing_rent_changes(_enriched(spark, source_dir))
 
 
 def price_drop_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
-    enriched = _star(spark, source_dir).enriched
+    enriched = _enriched(spark, source_dir)
     return an.price_drop_alerts(an.listing_rent_changes(enriched), an.latest_listings(enriched))
 
 
@@ -148,11 +153,11 @@ def listing_lifetime(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def location_listing_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return an.location_listing_counts(_star(spark, source_dir).enriched)
+    return an.location_listing_counts(_enriched(spark, source_dir))
 
 
 def property_mix_by_fsa(spark: SparkSession, source_dir: str) -> DataFrame:
-    return an.property_mix_by_fsa(marts.summarize(_star(spark, source_dir).enriched))
+    return an.property_mix_by_fsa(marts.summarize(_enriched(spark, source_dir)))
 
 
 def luxury_rent_listings(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -160,25 +165,25 @@ def luxury_rent_listings(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def monthly_rent_by_fsa(spark: SparkSession, source_dir: str) -> DataFrame:
-    return an.monthly_rent_by_fsa(_star(spark, source_dir).enriched)
+    return an.monthly_rent_by_fsa(_enriched(spark, source_dir))
 
 
 def location_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     staged = pin(_staged(spark, source_dir), "staging")
-    return an.location_conflicts(wh.build_dim_location(staged), staged)
+    return an.location_conflicts(wh.distinct_locations(staged), staged)
 
 
 def rent_summary_by_area(spark: SparkSession, source_dir: str) -> DataFrame:
-    return an.rent_summary_by_area(_star(spark, source_dir).enriched, read_table(spark, source_dir, "crawl_runs"))
+    return an.rent_summary_by_area(_enriched(spark, source_dir), read_table(spark, source_dir, "crawl_runs"))
 
 
 def stale_listings(spark: SparkSession, source_dir: str) -> DataFrame:
-    star = _star(spark, source_dir)
-    return an.stale_listings(star.dim_listing, star.enriched)
+    staged = pin(_staged(spark, source_dir), "staging")
+    return an.stale_listings(wh.latest_per_listing(staged), wh.enriched_rows(staged))
 
 
 def cheapest_listings_by_fsa(spark: SparkSession, source_dir: str) -> DataFrame:
-    return an.cheapest_listings_by_fsa(an.latest_listings(_star(spark, source_dir).enriched))
+    return an.cheapest_listings_by_fsa(an.latest_listings(_enriched(spark, source_dir)))
 
 
 def cross_posted_listings(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -186,11 +191,11 @@ def cross_posted_listings(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def rent_quantiles_by_fsa(spark: SparkSession, source_dir: str) -> DataFrame:
-    return an.rent_quantiles_by_fsa(an.latest_listings(_star(spark, source_dir).enriched))
+    return an.rent_quantiles_by_fsa(an.latest_listings(_enriched(spark, source_dir)))
 
 
 def approx_distinct_listings_by_fsa(spark: SparkSession, source_dir: str) -> DataFrame:
-    return an.approx_distinct_listings_by_fsa(_star(spark, source_dir).enriched)
+    return an.approx_distinct_listings_by_fsa(_enriched(spark, source_dir))
 
 
 # Pages and crawls -----------------------------------------------------------
@@ -381,7 +386,7 @@ def listing_history_versions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fair_rent_estimate(spark: SparkSession, source_dir: str) -> DataFrame:
-    latest = pin(an.latest_listings(_star(spark, source_dir).enriched), "latest")
+    latest = pin(an.latest_listings(_enriched(spark, source_dir, names=True)), "latest")
     model_path = f"{work_folder(spark, 'fair_rent')}/model"
     return pin(fr.fair_rent_estimate(latest, model_path), "fair_rent")
 

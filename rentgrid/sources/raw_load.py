@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentgrid.functions.cleaning import nan_to_null
-from rentgrid.operators.joins import broadcast_if_small
 from rentgrid.schemas import DOUBLE_COLUMNS, RAW_COLUMNS, RAW_SCHEMA
 from rentgrid.session import pin
 
@@ -87,7 +86,7 @@ def load_extract(extract: DataFrame, crawl_runs: DataFrame) -> tuple[DataFrame,
     )
     # One row per run: pinned once, then broadcast after a size check.
     verdict = pin(verdict, "load_verdict")
-    accepted = broadcast_if_small(verdict.where(F.col("reason").isNull()).select("run_id", "loaded_at"))
+    accepted = verdict.where(F.col("reason").isNull()).select("run_id", "loaded_at")
     rows = distinct_rows.join(accepted, "run_id").select(RAW_COLUMNS)
     loaded = rows.groupBy("loaded_at").agg(F.count(F.lit(1)).alias("rows_loaded"))
     report = verdict.join(loaded, "loaded_at", "left").select(

@@ -27,13 +27,46 @@ def test_incremental_equals_batch(spark, raw, tmp_path):
     assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in batch.collect()])
 
 
-def test_adding_a_load_twice_changes_nothing(spark, raw, tmp_path):
-    house = inc.IncrementalWarehouse(spark, str(tmp_path / "wh"))
-    assert house.add(raw, "first")
-    before = house.facts.read().count()
-    reopened = inc.IncrementalWarehouse(spark, str(tmp_path / "wh"))
-    assert not reopened.add(raw, "first")
-    assert reopened.facts.read().count() == before
+def rows_of(tables):
+    names = ("dim_listing", "dim_location", "dim_property", "dim_date", "fact")
+    return {n: sorted(map(str, tables.read(n).collect())) for n in names}
+
+
+@pytest.mark.parametrize("tag", [inc.INITIAL_TAG, "0", inc.load_tag(CUTOFF)])
+def test_adding_a_load_again_after_reopening_changes_nothing(spark, raw, tmp_path, tag):
+    staged = stg.stage_listings(raw)
+    tables = inc.LoadedTables(spark, str(tmp_path / "wh"))
+    assert inc.add_load(tables, staged, tag)
+    before = rows_of(tables)
+    reopened = inc.LoadedTables(spark, str(tmp_path / "wh"))
+    assert not inc.add_load(reopened, staged, tag)
+    assert rows_of(reopened) == before
+
+
+@pytest.mark.parametrize("stopped_at", ["dim_listing", "dim_location", "dim_date", "fact"])
+def test_a_stopped_load_can_be_added_again_with_keys_unchanged(spark, raw, tmp_path, monkeypatch, stopped_at):
+    staged = stg.stage_listings(raw)
+    first, second = (staged.where(F.col("loaded_at") < CUTOFF), staged.where(F.col("loaded_at") >= CUTOFF))
+    root = str(tmp_path / "wh")
+    inc.add_load(inc.LoadedTables(spark, root), first, "a")
+    keys = dict(map(tuple, inc.listing_keys(inc.LoadedTables(spark, root)).collect()))
+    append = inc.LoadedTables.append
+
+    def failing(self, table, rows, key=None):
+        append(self, table, rows, key)
+        if table == stopped_at:
+            raise OSError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(inc.LoadedTables, "append", failing)
+        with pytest.raises(OSError):
+            inc.add_load(inc.LoadedTables(spark, root), second, "b")
+    tables = inc.LoadedTables(spark, root)
+    assert dict(map(tuple, inc.listing_keys(tables).collect())) == keys
+    assert inc.add_load(tables, second, "b")
+    after = dict(map(tuple, inc.listing_keys(tables).collect()))
+    assert keys.items() <= after.items() and len(set(after.values())) == len(after)
+    assert len(after) == staged.where("listing_id is not null").select("listing_id").distinct().count()
 
 
 def test_upsert_equals_build(spark, raw, tmp_path):
