@@ -18,6 +18,6 @@ def json_boolean(v: Column) -> Column:
     return F.when(F.schema_of_variant(v) == F.lit("BOOLEAN"), F.try_variant_get(v, "$", "boolean"))
 
 
-def element(arr: Column, i: int) -> Column:
-    """The i-th element of an array, NULL past its end or when the array is NULL."""
-    return F.get(arr, i)
+def json_text(v: Column) -> Column:
+    """Text and other single values as text; NULL for objects and arrays."""
+    return F.when(~F.schema_of_variant(v).rlike(r"^(OBJECT|ARRAY)"), F.try_variant_get(v, "$", "string"))

@@ -102,14 +102,14 @@ def extract_candidates(scan: DataFrame) -> DataFrame:
     """
     meta = page_rows(scan)
     chosen = chosen_pages(meta)
-    complete = complete_crawls(chosen).withColumn("crawl_complete", F.lit(True))
+    complete = complete_crawls(meta).withColumn("crawl_complete", F.lit(True))
     rows = _used_edges(scan, chosen).where(F.col("listing_id").isNotNull())
     carried = ["run_id"] + [c for c in NODE_FIELDS if c != "listing_id"]
     first = rows.groupBy("crawl_id", "listing_id").agg(
         F.min(F.struct("batch_num", "edge_pos", *carried)).alias("_f")
     )
     out = first.select("crawl_id", "listing_id", *[F.col(f"_f.{c}").alias(c) for c in carried])
-    return out.join(F.broadcast(complete), "crawl_id", "left").select(
+    return out.join(complete, "crawl_id", "left").select(
         *PAGE_EXTRACT_COLUMNS, F.coalesce("crawl_complete", F.lit(False)).alias("crawl_complete")
     )
 

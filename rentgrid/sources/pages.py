@@ -1,90 +1,40 @@
 """Stored search-response pages: parsing, validation and unnesting.
 
-Each page row holds one GraphQL response as JSON text.  Bodies are parsed
-once with a declared nested schema; fields whose JSON type varies in the wild
-(numbers, booleans, coordinate and range elements) are declared as variants
-and read with an explicit type test, so a quoted number becomes NULL instead
-of spoiling the page.  Only JSON syntax errors mark a body as invalid.
+Each page row holds one GraphQL response as JSON text.  Whether a page is usable
+depends on its syntax and its ``edges`` array alone.  Everything below is held as
+variants and read field by field with a type test, so a field of an odd type
+becomes NULL instead of spoiling the page.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from rentgrid.functions.json_values import element, json_boolean, json_number
-
-V = T.VariantType()
-S = T.StringType()
-
-NODE_SCHEMA = T.StructType(
-    [
-        T.StructField("id", S),
-        T.StructField("name", S),
-        T.StructField("created", S),
-        T.StructField("modified", S),
-        T.StructField("highlightStatus", S),
-        T.StructField("imagesCount", V),
-        T.StructField("type", S),
-        T.StructField("verified", V),
-        T.StructField("location", T.ArrayType(V)),
-        T.StructField("rentRange", T.ArrayType(V)),
-        T.StructField("bedsRange", T.ArrayType(V)),
-        T.StructField("bathsRange", T.ArrayType(V)),
-        T.StructField("sizeRange", T.ArrayType(V)),
-        T.StructField("address", T.StructType([T.StructField("street", S), T.StructField("postalCode", S)])),
-    ]
-)
-
-CORRUPT = "_corrupt_body"
-
-PAGE_SCHEMA = T.StructType(
-    [
-        T.StructField(
-            "data",
-            T.StructType(
-                [
-                    T.StructField(
-                        "rentalListings",
-                        T.StructType(
-                            [
-                                T.StructField("meta", T.StructType([T.StructField("totalCount", V)])),
-                                T.StructField(
-                                    "pageInfo",
-                                    T.StructType([T.StructField("endCursor", S), T.StructField("hasNextPage", V)]),
-                                ),
-                                T.StructField("edges", T.ArrayType(T.StructType([T.StructField("node", NODE_SCHEMA)]))),
-                            ]
-                        ),
-                    )
-                ]
-            ),
-        ),
-        T.StructField(CORRUPT, S),
-    ]
-)
+
+from rentgrid.functions.json_values import json_boolean, json_number, json_text
 
 PAGE_COLUMNS = ["page_id", "crawl_id", "run_id", "batch_num", "http_status"]
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Page columns plus the problem (NULL when usable), paging metadata and the edges array."""
-    doc = F.from_json(F.col("body"), PAGE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
-    parsed = pages.select(*PAGE_COLUMNS, doc.alias("_doc"))
-    conn = F.col("_doc.data.rentalListings")
-    edges = conn.getField("edges")
-    problem = F.when(F.col("_doc").isNull() | F.col(f"_doc.{CORRUPT}").isNotNull(), F.lit("invalid_json")).when(
-        edges.isNull(), F.lit("no_listings")
-    )
+    # Inside brackets, text after the document is a syntax error or a second element.
+    documents = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), "array<variant>", {"allowSingleQuotes": "false"})
+    parsed = pages.select(*PAGE_COLUMNS, documents.alias("_docs"))
+    parsed = parsed.select(*PAGE_COLUMNS, F.when(F.size("_docs") == 1, F.get("_docs", F.lit(0))).alias("_doc"))
+    listings = "$.data.rentalListings"
+    edges = F.try_variant_get("_doc", f"{listings}.edges", "array<variant>")
+    parsed = parsed.select("*", edges.alias("_edges"))
+    problem = F.when(F.col("_doc").isNull(), F.lit("invalid_json")).when(F.col("_edges").isNull(), F.lit("no_listings"))
+    part = lambda path: F.try_variant_get("_doc", f"{listings}.{path}", "variant")
     return parsed.select(
         *PAGE_COLUMNS,
         problem.alias("problem"),
-        json_number(conn.getField("meta").getField("totalCount"), "bigint").alias("total_count"),
-        json_boolean(conn.getField("pageInfo").getField("hasNextPage")).alias("has_next_page"),
-        conn.getField("pageInfo").getField("endCursor").alias("end_cursor"),
-        F.when(problem.isNull(), F.size(edges)).cast("int").alias("rows_returned"),
-        F.when(problem.isNull(), edges).alias("_edges"),
+        json_number(part("meta.totalCount"), "bigint").alias("total_count"),
+        json_boolean(part("pageInfo.hasNextPage")).alias("has_next_page"),
+        json_text(part("pageInfo.endCursor")).alias("end_cursor"),
+        F.when(problem.isNull(), F.size("_edges")).cast("int").alias("rows_returned"),
+        F.when(problem.isNull(), F.col("_edges")).alias("_edges"),
     )
 
 
@@ -97,34 +47,31 @@ def validate_search_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-def node_columns(node: Column) -> list[Column]:
-    """The flat extract columns of one listing node."""
-    f = node.getField
+def node_columns(edge: Column) -> list[Column]:
+    """The flat extract columns of one listing edge."""
 
-    def rng(name: str, i: int) -> Column:
-        return json_number(element(f(name), i))
+    def part(path: str) -> Column:
+        return F.try_variant_get(edge, f"$.node.{path}", "variant")
 
+    ranges = {
+        "longitude": "location[0]", "latitude": "location[1]",
+        "rent_min": "rentRange[0]", "rent_max": "rentRange[1]",
+        "beds_min": "bedsRange[0]", "beds_max": "bedsRange[1]",
+        "bath_min": "bathsRange[0]", "bath_max": "bathsRange[1]",
+        "size_min": "sizeRange[0]", "size_max": "sizeRange[1]",
+    }
     return [
-        f("id").alias("listing_id"),
-        f("name").alias("name"),
-        f("address").getField("street").alias("street"),
-        f("address").getField("postalCode").alias("postal_code"),
-        rng("location", 0).alias("longitude"),
-        rng("location", 1).alias("latitude"),
-        rng("rentRange", 0).alias("rent_min"),
-        rng("rentRange", 1).alias("rent_max"),
-        rng("bedsRange", 0).alias("beds_min"),
-        rng("bedsRange", 1).alias("beds_max"),
-        rng("bathsRange", 0).alias("bath_min"),
-        rng("bathsRange", 1).alias("bath_max"),
-        rng("sizeRange", 0).alias("size_min"),
-        rng("sizeRange", 1).alias("size_max"),
-        f("created").alias("created_date"),
-        f("modified").alias("modified_date"),
-        f("highlightStatus").alias("highlight_status"),
-        json_number(f("imagesCount"), "int").alias("images_count"),
-        f("type").alias("property_type"),
-        json_boolean(f("verified")).alias("verified"),
+        json_text(part("id")).alias("listing_id"),
+        json_text(part("name")).alias("name"),
+        json_text(part("address.street")).alias("street"),
+        json_text(part("address.postalCode")).alias("postal_code"),
+        *[json_number(part(path)).alias(name) for name, path in ranges.items()],
+        json_text(part("created")).alias("created_date"),
+        json_text(part("modified")).alias("modified_date"),
+        json_text(part("highlightStatus")).alias("highlight_status"),
+        json_number(part("imagesCount"), "int").alias("images_count"),
+        json_text(part("type")).alias("property_type"),
+        json_boolean(part("verified")).alias("verified"),
     ]
 
 
@@ -162,7 +109,7 @@ def scan_pages(pages: DataFrame) -> DataFrame:
     """
     parsed = parse_pages(pages)
     exploded = parsed.select(*PAGE_META, F.posexplode_outer("_edges").alias("edge_pos", "_edge"))
-    return exploded.select(*PAGE_META, "edge_pos", *node_columns(F.col("_edge.node")))
+    return exploded.select(*PAGE_META, "edge_pos", *node_columns(F.col("_edge")))
 
 
 def page_rows(scan: DataFrame) -> DataFrame:
@@ -186,11 +133,12 @@ def chosen_pages(pages_meta: DataFrame) -> DataFrame:
     )
 
 
-def complete_crawls(chosen: DataFrame) -> DataFrame:
-    """Crawls with a usable page for every batch number from 1 to their largest."""
+def complete_crawls(pages_meta: DataFrame) -> DataFrame:
+    """Crawls with a usable page for every batch number from 1 to the largest of any stored page."""
+    usable = F.when(F.col("problem").isNull() & (F.col("batch_num") >= 1), F.col("batch_num"))
     return (
-        chosen.groupBy("crawl_id")
-        .agg(F.max("batch_num").alias("_last"), F.count_if(F.col("batch_num") >= 1).alias("_have"))
+        pages_meta.groupBy("crawl_id")
+        .agg(F.max("batch_num").alias("_last"), F.countDistinct(usable).alias("_have"))
         .where((F.col("_last") >= 1) & (F.col("_have") == F.col("_last")))
         .select("crawl_id")
     )

@@ -30,9 +30,14 @@ PAGES_SCHEMA = "page_id bigint, crawl_id bigint, run_id bigint, batch_num int, f
 
 
 def _source(spark: SparkSession, path: str, schema, glob: str | None, files_per_batch: int | None) -> DataFrame:
+    """Stream a folder's files; with ``glob`` a table in it that is one file or a folder of files."""
     reader = spark.readStream.schema(schema).format("parquet")
     if glob:
-        reader = reader.option("pathGlobFilter", glob)
+        table, fs = _fs(spark, f"{path.rstrip('/')}/{glob}")
+        if fs.exists(table) and fs.getFileStatus(table).isDirectory():
+            path = f"{path.rstrip('/')}/{glob}"
+        else:
+            reader = reader.option("pathGlobFilter", glob)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.load(path)
@@ -137,16 +142,26 @@ def read_summary(spark: SparkSession, table_dir: str) -> DataFrame:
     return marts.order_summary(spark.read.parquet(latest_version(spark, table_dir)))
 
 
+# Crawls are dealt over so many folders of the node store.
+STORE_FOLDERS = 64
+
+
 def _ingest_batch(store_dir: str, extract_dir: str):
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        scan = pg.scan_pages(batch).where(F.col("problem").isNull())
-        # Replaying a batch rewrites the same folder; repeated nodes cannot change the extract.
-        scan.write.mode("overwrite").parquet(f"{store_dir}/batch={batch_id}")
-        touched = spark.read.parquet(f"{store_dir}/batch={batch_id}").select("crawl_id").distinct()
-        store = spark.read.parquet(store_dir).drop("batch").join(F.broadcast(touched), "crawl_id", "left_semi")
+        # Unusable pages are kept too: they tell how many batches a crawl has.
+        folder = F.pmod(F.xxhash64("crawl_id"), F.lit(STORE_FOLDERS)).cast("int")
+        scan = pg.scan_pages(batch).withColumn("batch", F.lit(batch_id)).withColumn("folder", folder)
+        # Replaying a batch rewrites the same folders; repeated nodes cannot change the extract.
+        writer = scan.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("folder", "batch").parquet(store_dir)
+        store = spark.read.parquet(store_dir)
+        touched = store.where(F.col("batch") == batch_id).select("crawl_id", "folder").distinct()
+        # Only the folders of touched crawls are read.
+        folders = [r[0] for r in touched.select("folder").distinct().collect()]
+        rows = store.where(F.col("folder").isin(folders)).join(touched.select("crawl_id"), "crawl_id", "left_semi")
         (
-            cr.extract_candidates(store)
+            cr.extract_candidates(rows.drop("folder", "batch"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("crawl_id")
@@ -175,4 +190,5 @@ def stream_page_ingest(
 
 def read_stream_extract(spark: SparkSession, work_dir: str) -> DataFrame:
     """The extract of every complete crawl seen so far."""
-    return spark.read.parquet(f"{work_dir}/extract").where("crawl_complete").select(PAGE_EXTRACT_COLUMNS)
+    rows = spark.read.parquet(f"{work_dir}/extract").where("crawl_complete")
+    return rows.withColumn("crawl_id", F.col("crawl_id").cast("long")).select(PAGE_EXTRACT_COLUMNS)

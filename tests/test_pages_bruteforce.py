@@ -96,7 +96,10 @@ def test_ingest(pages, page_rows):
     by_crawl = defaultdict(set)
     for c, b in chosen:
         by_crawl[c].add(b)
-    complete = {c for c, bs in by_crawl.items() if all(i in bs for i in range(1, max(bs) + 1))}
+    last = defaultdict(int)
+    for p in page_rows:  # broken pages too show how far a crawl went
+        last[p["crawl_id"]] = max(last[p["crawl_id"]], p["batch_num"])
+    complete = {c for c, bs in by_crawl.items() if bs == set(range(1, last[c] + 1))}
     first = {}
     for (c, b), p in sorted(chosen.items()):
         if c not in complete:
@@ -127,3 +130,38 @@ def test_audit_running_counts(pages, page_rows):
         for r in cr.page_audit(pg.scan_pages(pages)).collect()
     ]
     assert sorted(got) == sorted(want)
+
+
+# Bodies made up for these tests, each with one oddity.
+def _page(edges):
+    return json.dumps({"data": {"rentalListings": {"edges": edges}}})
+
+
+ODD_BODIES = {
+    '{"data":[]}': "no_listings", '{"data":"x"}': "no_listings", "[]": "no_listings", '{"data":{"rentalListings":{"edges":{}}}}': "no_listings",
+    _page([]) + " tail": "invalid_json", _page([]) + "," + _page([]): "invalid_json", "{'data':1}": "invalid_json", "": "invalid_json", '{"data":': "invalid_json",
+    _page([]): None, _page([{"node": {"id": "1", "rentRange": 5, "address": "text", "location": {"a": 1}, "imagesCount": "3"}}]): None,
+}
+
+
+def _pages_of(spark, bodies):
+    rows = [(i, c, 1, b, 200, body) for i, (c, b, body) in enumerate(bodies)]
+    return spark.createDataFrame(rows, "page_id long, crawl_id long, run_id long, batch_num int, http_status int, body string")
+
+
+def test_odd_bodies_are_judged_by_syntax_and_edges_alone(spark):
+    found = pg.parse_pages(_pages_of(spark, [(1, 1, body) for body in ODD_BODIES])).orderBy("page_id").collect()
+    assert [r.problem for r in found] == list(ODD_BODIES.values())
+
+
+def test_an_odd_field_is_null_and_keeps_its_listing(spark):
+    body = next(b for b in ODD_BODIES if "rentRange" in b)
+    row = cr.ingest_search_pages(pg.scan_pages(_pages_of(spark, [(1, 1, body)]))).first()
+    assert row.listing_id == "1" and row.rent_min is row.street is row.longitude is row.images_count is None
+
+
+def test_a_crawl_whose_last_page_is_broken_is_left_out(spark):
+    good = lambda i: _page([{"node": {"id": str(i)}}])
+    pages = [(1, 1, good(1)), (1, 2, good(2)), (1, 3, "{"), (2, 1, good(1))]
+    found = lambda rows: {r.crawl_id for r in cr.ingest_search_pages(pg.scan_pages(_pages_of(spark, rows))).collect()}
+    assert found(pages) == {2} and found([*pages, (1, 3, good(3))]) == {1, 2}

@@ -6,6 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from rentgrid.plans import jobs
 from rentgrid.operators import crawl as cr, marts, staging as stg
 from rentgrid.sources import pages as pg
 from rentgrid.sources.tables import read_raw_listings, read_table
@@ -75,3 +76,12 @@ def test_page_stream_restarts(spark, odd_dir, scratch):
     got = [tuple(r) for r in sj.read_stream_extract(spark, work).collect()]
     want = [tuple(r) for r in cr.ingest_search_pages(pg.scan_pages(pages)).collect()]
     assert_same_rows(got, want)
+
+
+def test_streams_read_tables_that_are_folders(spark, small_dir, scratch):
+    pages = read_table(spark, small_dir, "listing_pages")
+    pages.repartition(3).write.parquet(f"{scratch}/in/listing_pages.parquet")
+    got = jobs.stream_page_ingest(spark, f"{scratch}/in")
+    want = cr.ingest_search_pages(pg.scan_pages(pages))
+    assert got.dtypes == want.dtypes
+    assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
