@@ -30,60 +30,37 @@ def _changed(prev_cols, cur_cols):
     return cond
 
 
-def history_versions(staging: DataFrame) -> DataFrame:
-    """Versions with validity intervals: a new version at the first load and at every change.
+def version_starts(staging: DataFrame, latest: DataFrame | None = None) -> DataFrame:
+    """The loads at which a version starts: a listing's first, and each that changes a tracked attribute.
 
-    The window runs over one row per listing and load, so a listing can fill
-    it at most once per load.
+    ``latest`` holds the attributes that listings had before these loads.  The
+    window runs over one row per listing and load, so a listing can fill it at
+    most once per load.
     """
-    loads = agreeing_loads(staging)
     w = Window.partitionBy("listing_id").orderBy("loaded_at")
-    prev = [F.lag(c).over(w) for c in TRACKED]
-    starts = loads.withColumn("_first", F.row_number().over(w) == 1).withColumn(
-        "_new", F.col("_first") | _changed(prev, [F.col(c) for c in TRACKED])
-    ).where("_new")
+    changed = _changed([F.lag(c).over(w) for c in TRACKED], [F.col(c) for c in TRACKED])
+    loads = agreeing_loads(staging).withColumns({"_first": F.row_number().over(w) == 1, "_changed": changed})
+    starts = loads.where("_first or _changed")
+    if latest is not None:
+        before = latest.select("listing_id", F.lit(True).alias("_known"), *[F.col(c).alias(f"_before_{c}") for c in TRACKED])
+        continued = F.col("_known") & ~_changed([F.col(f"_before_{c}") for c in TRACKED], [F.col(c) for c in TRACKED])
+        starts = starts.join(before, "listing_id", "left").where(~(F.col("_first") & F.coalesce(continued, F.lit(False))))
+    return starts.select("listing_id", F.col("loaded_at").alias("valid_from"), *TRACKED)
+
+
+def numbered_versions(starts: DataFrame) -> DataFrame:
+    """Versions numbered from 1, each valid until the next one starts."""
+    w = Window.partitionBy("listing_id").orderBy("valid_from")
     return starts.select(
         "listing_id",
         F.row_number().over(w).cast("int").alias("version"),
-        F.col("loaded_at").alias("valid_from"),
-        F.lead("loaded_at").over(w).alias("valid_to"),
+        "valid_from",
+        F.lead("valid_from").over(w).alias("valid_to"),
         *TRACKED,
     )
 
 
-def merge_history(history: DataFrame, staged_load: DataFrame) -> DataFrame:
-    """Merge one later load into a stored history.
-
-    A listing whose load agrees with its open version (valid_to NULL) is left
-    alone; one that differs closes the open version at the load time and opens
-    the next version; an unseen listing starts at version 1.  Loads whose rows
-    disagree are skipped, as in ``history_versions``.
-    """
-    load = agreeing_loads(staged_load)
-    open_v = history.where(F.col("valid_to").isNull()).select(
-        "listing_id", "version", *[F.col(c).alias("_o_" + c) for c in TRACKED]
-    )
-    joined = load.join(open_v, "listing_id", "left")
-    changed = joined.where(
-        F.col("version").isNull() | _changed([F.col("_o_" + c) for c in TRACKED], [F.col(c) for c in TRACKED])
-    )
-    new_versions = changed.select(
-        "listing_id",
-        (F.coalesce(F.col("version"), F.lit(0)) + 1).cast("int").alias("version"),
-        F.col("loaded_at").alias("valid_from"),
-        F.lit(None).cast("timestamp_ntz").alias("valid_to"),
-        *TRACKED,
-    )
-    closing = changed.where(F.col("version").isNotNull()).select(
-        "listing_id", F.col("version").alias("_cv"), F.col("loaded_at").alias("_close_at")
-    )
-    kept = history.join(
-        closing, (history["listing_id"] == closing["listing_id"]) & (history["version"] == closing["_cv"]), "left"
-    ).select(
-        history["listing_id"],
-        "version",
-        "valid_from",
-        F.coalesce(history["valid_to"], F.col("_close_at")).alias("valid_to"),
-        *TRACKED,
-    )
-    return kept.unionByName(new_versions)
+def latest_attributes(starts: DataFrame) -> DataFrame:
+    """Each listing's tracked attributes in its last version."""
+    last = starts.groupBy("listing_id").agg(F.max(F.struct("valid_from", *TRACKED)).alias("_v"))
+    return last.select("listing_id", *[f"_v.{c}" for c in TRACKED])

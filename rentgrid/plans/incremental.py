@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rentgrid.functions import dimensions as D
+from rentgrid.operators import history as hs
 from rentgrid.operators import staging as stg
 from rentgrid.operators import warehouse as wh
 from rentgrid.operators.joins import null_safe_on
@@ -87,14 +88,14 @@ class LoadedTables:
         if key is not None:
             self.state["next"][table] = max(start, seen.get["largest"] + 1)
 
-    def commit(self, tag: str) -> None:
-        """Make the load's rows part of the tables; merges small folders now and then."""
+    def commit(self, *tags: str) -> None:
+        """Make the loads' rows part of the tables; merges small folders now and then."""
         for table, folders in self.state["tables"].items():
             if len(folders) > FOLDERS_BEFORE_MERGE:
                 path = f"{self.root}/{table}/{uuid.uuid4().hex}"
                 self.read(table).hint("rebalance").write.parquet(path)
                 self.state["tables"][table] = [path]
-        self.state["loads"].append(tag)
+        self.state["loads"] += tags
         name = f"{self.root}/_manifests/{len(self.state['loads']):09d}"
         stream = self._fs.create(self._path(f"{name}.tmp"), True)
         try:
@@ -216,3 +217,32 @@ def upsert_dim_listing(spark: SparkSession, raw: DataFrame, root: str) -> DataFr
             merge_listings(tables, staged)
             tables.commit(load_tag(ts))
     return current_listings(tables)
+
+
+def add_to_history(tables: LoadedTables, staged: DataFrame) -> int:
+    """Merge all loads that the listing history lacks, in one step; returns how many.
+
+    Only starts of versions are stored, so nothing is rewritten when one ends.
+    Loads must come in order of time: one before the latest stored load is refused.
+    """
+    times = [ts for (ts,) in staged.where("loaded_at is not null").select("loaded_at").distinct().collect()]
+    new = sorted(ts for ts in times if not tables.has(load_tag(ts)))
+    if not new:
+        return 0
+    if tables.state["loads"] and load_tag(new[0]) < max(tables.state["loads"]):
+        raise ValueError(f"the history already holds loads after {new[0]}")
+    stored = tables.read("version_starts")
+    latest = None if stored is None else hs.latest_attributes(stored)
+    later = staged.where(F.col("loaded_at") >= F.lit(new[0].isoformat()).cast("timestamp_ntz"))
+    tables.append("version_starts", hs.version_starts(later, latest))
+    tables.commit(*map(load_tag, new))
+    return len(new)
+
+
+def current_history(tables: LoadedTables) -> DataFrame:
+    """All versions of every listing with their validity; empty before the first load."""
+    starts = tables.read("version_starts")
+    if starts is None:
+        text = "listing_name string, verified boolean, property_type string, street string, postal_code string"
+        starts = tables.spark.createDataFrame([], f"listing_id string, valid_from timestamp_ntz, {text}")
+    return hs.numbered_versions(starts)

@@ -16,11 +16,10 @@ from rentgrid.operators import analytics as an
 from rentgrid.operators import checks as ck
 from rentgrid.operators import crawl as cr
 from rentgrid.operators import fair_rent as fr
-from rentgrid.operators import history as hs
 from rentgrid.operators import marts, staging as stg, warehouse as wh
 from rentgrid.plans import incremental as inc
 from rentgrid.plans import refresh as rf
-from rentgrid.session import apply_runtime_conf, pin, work_folder
+from rentgrid.session import apply_runtime_conf, is_local, pin, work_folder
 from rentgrid.sources import extract as ex
 from rentgrid.sources import jdbc as jd
 from rentgrid.sources import pages as pg
@@ -48,9 +47,17 @@ def stage_listings(spark: SparkSession, source_dir: str) -> DataFrame:
     return _staged(spark, source_dir)
 
 
-def staging_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    """Replace the table at ``path``; return it read back."""
+    rows.write.mode("overwrite").parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
+def staging_quarantine(spark: SparkSession, source_dir: str, path: str | None = None) -> DataFrame:
+    """Raw rows that staging turns away, kept in a table of their own at ``path``."""
     apply_runtime_conf(spark)
-    return stg.staging_quarantine(read_raw_listings(spark, source_dir))
+    rows = stg.staging_quarantine(read_raw_listings(spark, source_dir))
+    return _stored(rows, path or work_folder(spark, "staging_quarantine"))
 
 
 def build_dim_listing(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -73,8 +80,9 @@ def fact_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
     return _star(spark, source_dir).fact
 
 
-def fact_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
-    return wh.fact_quarantine(_staged(spark, source_dir))
+def fact_quarantine(spark: SparkSession, source_dir: str, path: str | None = None) -> DataFrame:
+    """Staged rows that the fact turns away, kept in a table of their own at ``path``."""
+    return _stored(wh.fact_quarantine(_staged(spark, source_dir)), path or work_folder(spark, "fact_quarantine"))
 
 
 def listing_enriched(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -92,7 +100,6 @@ def rent_summary_from_staging(spark: SparkSession, source_dir: str) -> DataFrame
 # Checks -------------------------------------------------------------------
 
 
-
 def raw_key_check(spark: SparkSession, source_dir: str) -> DataFrame:
     return ck.raw_key_check(read_raw_listings(spark, source_dir))
 
@@ -201,7 +208,6 @@ def approx_distinct_listings_by_fsa(spark: SparkSession, source_dir: str) -> Dat
 # Pages and crawls -----------------------------------------------------------
 
 
-
 def _scan(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pages parsed once and pinned, since every crawl job reads them twice."""
     apply_runtime_conf(spark)
@@ -236,8 +242,6 @@ def crawl_run_report(spark: SparkSession, source_dir: str) -> DataFrame:
 # Extract and raw load ---------------------------------------------------------
 
 
-
-
 def ingest_pages_to(spark: SparkSession, pages: DataFrame, out_dir: str) -> DataFrame:
     """Write the extract (and the unusable page rows beside it); return the extract read back."""
     scan = pin(pg.scan_pages(pages), "pages")
@@ -312,28 +316,27 @@ def extract_parquet_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame
 # Publishing -----------------------------------------------------------------
 
 
-
-
 def publish_layer(spark: SparkSession, source_dir: str) -> DataFrame:
     return publish_table(spark, read_raw_listings(spark, source_dir), "raw", "rental_listings", work_folder(spark, "layers"))
 
 
-def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+def full_refresh(spark: SparkSession, source_dir: str, root: str | None = None, resume: bool = False) -> DataFrame:
+    """Rebuild all layers under ``root`` from the raw listings of ``source_dir``."""
     apply_runtime_conf(spark)
-    return rf.full_refresh(spark, read_raw_listings(spark, source_dir), work_folder(spark, "layers"))
+    return rf.full_refresh(spark, read_raw_listings(spark, source_dir), root or work_folder(spark, "layers"), resume)
 
 
 def raw_rows_from_extract(crawl_runs: DataFrame):
-    """The raw load applied to an extract produced from pages."""
+    """The raw load applied to an extract produced from pages: its rows and its report."""
 
-    def load(extract: DataFrame) -> DataFrame:
-        rows, _ = rl.load_extract(first_crawl_per_run(extract), crawl_runs)
-        return rows
+    def load(extract: DataFrame) -> tuple[DataFrame, DataFrame]:
+        return rl.load_extract(first_crawl_per_run(extract), crawl_runs)
 
     return load
 
 
-def full_refresh_from_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+def full_refresh_from_pages(spark: SparkSession, source_dir: str, root: str | None = None, resume: bool = False) -> DataFrame:
+    """Rebuild the extract and all layers under ``root`` from the stored pages of ``source_dir``."""
     apply_runtime_conf(spark)
     pages = read_table(spark, source_dir, "listing_pages")
     runs = read_table(spark, source_dir, "crawl_runs")
@@ -341,8 +344,9 @@ def full_refresh_from_pages(spark: SparkSession, source_dir: str) -> DataFrame:
         spark,
         lambda: cr.ingest_search_pages(pin(pg.scan_pages(pages), "pages")),
         raw_rows_from_extract(runs),
-        rf.fingerprint(pages, "pages"),
-        work_folder(spark, "layers"),
+        rf.fingerprint(pages, "pages") + rf.fingerprint(runs, "|runs"),
+        root or work_folder(spark, "layers"),
+        resume,
     )
 
 
@@ -350,17 +354,18 @@ def full_refresh_from_pages(spark: SparkSession, source_dir: str) -> DataFrame:
 LOCAL_JDBC_URL = "jdbc:derby:memory:rentgrid;create=true"
 
 
-def jdbc_append_raw(spark: SparkSession, source_dir: str, url: str = LOCAL_JDBC_URL) -> DataFrame:
+def jdbc_append_raw(spark: SparkSession, source_dir: str, url: str | None = None) -> DataFrame:
+    """Append the raw listings to a database; only a local session may do without ``url``."""
+    if url is None:
+        if not is_local(spark):
+            raise ValueError("on a cluster, name a database that all executors reach")
+        url = LOCAL_JDBC_URL
     return jd.jdbc_append_raw(read_raw_listings(spark, source_dir), url)
 
 
-
-
-
 # Incremental maintenance ------------------------------------------------------
 
 
-
 # Loads before this time form the initial warehouse; later loads are added one by one.
 INCREMENTAL_CUTOFF = _dt.datetime(2025, 1, 1)
 
@@ -380,9 +385,11 @@ def upsert_dim_listing(spark: SparkSession, source_dir: str) -> DataFrame:
 # History and models -----------------------------------------------------------
 
 
-
-def listing_history_versions(spark: SparkSession, source_dir: str) -> DataFrame:
-    return hs.history_versions(_staged(spark, source_dir))
+def listing_history_versions(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Merge the loads that the history under ``root`` lacks into it; return all versions."""
+    tables = inc.LoadedTables(spark, root or work_folder(spark, "listing_history"))
+    inc.add_to_history(tables, _staged(spark, source_dir))
+    return inc.current_history(tables)
 
 
 def fair_rent_estimate(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -398,7 +405,6 @@ def undervalued_listings(spark: SparkSession, source_dir: str) -> DataFrame:
 # Streaming --------------------------------------------------------------------
 
 
-
 def stream_raw_to_staging(spark: SparkSession, source_dir: str) -> DataFrame:
     apply_runtime_conf(spark)
     out = work_folder(spark, "stream_raw_to_staging")

@@ -9,9 +9,12 @@ nothing is the attempt committed, which publishes all tables at once.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rentgrid.operators import checks as ck
 from rentgrid.operators import marts, staging as stg, warehouse as wh
@@ -36,19 +39,23 @@ class CheckFailed(RuntimeError):
 
 
 def fingerprint(df: DataFrame, label: str) -> str:
-    """Identifies an input by its files, so a restart can recognise its own attempt."""
+    """Identifies an input by its files' names, sizes and times, so a restart can recognise its own attempt.
+
+    Rows that don't come straight from files can't be recognised: each call gives another value.
+    """
     try:
-        files = sorted(df.inputFiles())
-    except Exception:
-        files = []
-    return f"{label}|{len(files)}|" + "|".join(files)
+        files = df.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    except AnalysisException:
+        return f"{label}|{uuid.uuid4().hex}"
+    n, total = files.agg(F.count("*"), F.sum(F.xxhash64(*files.columns).cast("decimal(20,0)"))).first()
+    return f"{label}|{n}|{total}"
 
 
 def _run(
     spark: SparkSession,
     store: LayerStore,
     attempt: str,
-    raw: DataFrame,
+    raw: Callable[[], DataFrame],
     extra: list[tuple[tuple[str, str], Callable[[], DataFrame]]],
     on_table_written: Callable[[str, str], None] | None,
 ) -> DataFrame:
@@ -62,7 +69,7 @@ def _run(
 
     for ref, build in extra:
         table(ref, build)
-    raw_t = table(RAW, lambda: raw)
+    raw_t = table(RAW, raw)
     staging = table(STAGING, lambda: stg.stage_listings(raw_t))
     dim_listing = table(DIMS[0], lambda: wh.build_dim_listing(staging))
     dim_location = table(DIMS[1], lambda: wh.build_dim_location(staging))
@@ -111,7 +118,7 @@ def full_refresh(
     store = LayerStore(spark, root)
     fp = fingerprint(raw, label)
     attempt = (store.unfinished_attempt(fp) if resume else None) or store.new_attempt(fp)
-    return _run(spark, store, attempt, raw, [], on_table_written)
+    return _run(spark, store, attempt, lambda: raw, [], on_table_written)
 
 
 def resume_full_refresh(spark: SparkSession, raw: DataFrame, root: str, label: str = "raw") -> DataFrame:
@@ -122,23 +129,24 @@ def resume_full_refresh(spark: SparkSession, raw: DataFrame, root: str, label: s
 def full_refresh_from_pages(
     spark: SparkSession,
     extract: Callable[[], DataFrame],
-    raw_from_extract: Callable[[DataFrame], DataFrame],
+    raw_from_extract: Callable[[DataFrame], tuple[DataFrame, DataFrame]],
     fingerprint_of: str,
     root: str,
     resume: bool = False,
     on_table_written: Callable[[str, str], None] | None = None,
 ) -> DataFrame:
-    """The whole run from stored pages: extract, raw load, and the nine tables, published together."""
+    """The whole run from stored pages: extract, raw load, and the nine tables, published together.
+
+    ``raw_from_extract`` gives the raw rows and a report with one row per run.  The
+    reports of all attempts, rejected runs included, are kept in ``<root>/load_reports``.
+    """
     store = LayerStore(spark, root)
     attempt = (store.unfinished_attempt(fingerprint_of) if resume else None) or store.new_attempt(fingerprint_of)
     ref = ("extract", "listing_extract")
-    extract_path = store.table_path(attempt, *ref)
 
     def raw_rows() -> DataFrame:
-        return raw_from_extract(spark.read.parquet(extract_path))
+        rows, report = raw_from_extract(spark.read.parquet(store.table_path(attempt, *ref)))
+        report.write.mode("overwrite").parquet(f"{store.root}/load_reports/attempt={attempt}")
+        return rows
 
-    if not store.is_complete(extract_path):
-        extract().write.mode("overwrite").parquet(extract_path)
-        if on_table_written:
-            on_table_written(*ref)
-    return _run(spark, store, attempt, raw_rows(), [(ref, extract)], on_table_written)
+    return _run(spark, store, attempt, raw_rows, [(ref, extract)], on_table_written)

@@ -38,15 +38,22 @@ def apply_runtime_conf(spark: SparkSession) -> None:
             pass
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of Spark runs on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be a folder every executor can reach.  Only when the
-    session names none (a local run) is a fresh local folder taken.
+    On a cluster this must be a folder every executor can reach.  Only a local
+    session may name none: it gets a fresh local folder.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not is_local(spark):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="rentgrid-")
         sc.setCheckpointDir(root)
         return root

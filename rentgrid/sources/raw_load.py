@@ -110,5 +110,5 @@ def write_raw_layer(rows: DataFrame, path: str) -> None:
 
 
 def read_raw_layer(spark, path: str) -> DataFrame:
-    """The raw layer with its declared columns, whatever loads it holds."""
-    return spark.read.parquet(path).select(RAW_COLUMNS)
+    """The raw layer with its declared columns, whatever loads it holds, also none."""
+    return spark.read.schema(RAW_SCHEMA).parquet(path).select(RAW_COLUMNS)

@@ -80,14 +80,35 @@ def test_upsert_equals_build(spark, raw, tmp_path):
     )
 
 
-def test_history_merge_equals_batch(spark, raw, tmp_path):
-    loads = sorted(r[0] for r in raw.select("loaded_at").distinct().collect())[:6]
-    staged = stg.stage_listings(raw.where(F.col("loaded_at").isin(loads))).cache()
-    history = hs.history_versions(staged.where(F.col("loaded_at") == loads[0]))
-    for i, ts in enumerate(loads[1:]):
-        # Each merged history is stored before the next load, as a maintained table would be.
-        path = str(tmp_path / f"history{i}")
-        hs.merge_history(history, staged.where(F.col("loaded_at") == ts)).write.parquet(path)
-        history = spark.read.parquet(path)
-    want = hs.history_versions(staged)
-    assert_same_rows([tuple(r) for r in history.collect()], [tuple(r) for r in want.collect()])
+def expected_versions(staged):
+    """The history worked out row by row."""
+    loads = {}
+    for r in staged.where("loaded_at is not null").collect():
+        loads.setdefault((r.listing_id, r.loaded_at), set()).add(tuple(r[c] for c in hs.TRACKED))
+    versions = {}
+    for (listing, at), found in sorted(loads.items()):
+        own = versions.setdefault(listing, [])
+        if len(found) == 1 and (not own or [own[-1][1]] != [*found]):
+            own.append((at, *found))
+    rows = []
+    for listing, own in versions.items():
+        for i, (at, values) in enumerate(own):
+            rows.append((listing, i + 1, at, own[i + 1][0] if i + 1 < len(own) else None, *values))
+    return rows
+
+
+def test_history_merged_load_by_load(spark, odd_dir, tmp_path):
+    staged = stg.stage_listings(read_raw_listings(spark, odd_dir)).cache()
+    times = sorted(r[0] for r in staged.where("loaded_at is not null").select("loaded_at").distinct().collect())
+    root = str(tmp_path / "history")
+    until = lambda ts: staged.where(F.col("loaded_at") <= F.lit(ts.isoformat()).cast("timestamp_ntz"))
+    added = [inc.add_to_history(inc.LoadedTables(spark, root), until(ts)) for ts in (*times[:3], times[-2], times[-1])]
+    assert added == [1, 1, 1, len(times) - 4, 1]
+    assert inc.add_to_history(inc.LoadedTables(spark, root), staged) == 0
+    got = inc.current_history(inc.LoadedTables(spark, root)).collect()
+    assert_same_rows([tuple(r) for r in got], expected_versions(staged))
+    other = inc.LoadedTables(spark, str(tmp_path / "late"))
+    assert inc.current_history(other).count() == 0
+    inc.add_to_history(other, staged.where(F.col("loaded_at") == F.lit(times[1].isoformat()).cast("timestamp_ntz")))
+    with pytest.raises(ValueError):
+        inc.add_to_history(other, until(times[1]))
