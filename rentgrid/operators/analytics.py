@@ -197,17 +197,50 @@ def location_conflicts(dim_location: DataFrame, staging: DataFrame) -> DataFrame
     )
 
 
-def rent_summary_by_area(enriched: DataFrame, crawl_runs: DataFrame) -> DataFrame:
-    """Rents per search area and load date; a row's area is that of the run with its load time."""
+def with_search_area(enriched: DataFrame, crawl_runs: DataFrame) -> DataFrame:
+    """Add the search area of the run with a row's load time (the smallest run_id's), or 'unknown'."""
     areas = (
         crawl_runs.where(F.col("loaded_at").isNotNull())
         .groupBy(F.col("loaded_at").alias("_t"))
-        .agg(F.min("search_area").alias("_area"))
+        .agg(F.min_by("search_area", "run_id").alias("_area"))
     )
-    rows = enriched.join(areas, enriched["loaded_at"] == areas["_t"], "left").withColumn(
-        "search_area", F.coalesce("_area", F.lit("unknown"))
+    rows = enriched.join(areas, enriched["loaded_at"] == areas["_t"], "left")
+    return rows.withColumn("search_area", F.coalesce("_area", F.lit("unknown"))).drop("_t", "_area")
+
+
+def matched_rent_index(enriched: DataFrame, crawl_runs: DataFrame) -> DataFrame:
+    """Monthly rent index per search area over the listings that the area's month before also had.
+
+    A listing's latest earlier month is compared with the area's: both come from
+    windows over one row per listing and month, or per area and month.
+    """
+    rows = with_search_area(enriched.where("rent_representative > 0"), crawl_runs).withColumn("_n", F.col("year") * 12 + F.col("month"))
+    rents = rows.groupBy("search_area", "listing_id", "year", "month", "_n").agg(F.avg("rent_representative").alias("_rent"))
+    own = Window.partitionBy("search_area", "listing_id").orderBy("_n")
+    rents = rents.withColumns({"_own_before": F.lag("_n").over(own), "_rent_before": F.lag("_rent").over(own)})
+    # Listings are summed up by the month they had before; only the area's own month before counts.
+    change = F.log(F.col("_rent") / F.col("_rent_before"))
+    sums = rents.groupBy("search_area", "year", "month", "_n", "_own_before").agg(F.count("*").alias("_listings"), F.sum(change).alias("_change"))
+    months = sums.select("search_area", "_n").distinct()
+    months = months.withColumn("_before", F.lag("_n").over(Window.partitionBy("search_area").orderBy("_n")))
+    matched = F.col("_own_before") == F.col("_before")
+    ratios = sums.join(months, ["search_area", "_n"]).groupBy("search_area", "year", "month").agg(
+        F.sum("_listings").alias("listings"),
+        F.coalesce(F.sum(F.when(matched, F.col("_listings"))), F.lit(0)).alias("matched_listings"),
+        F.sum(F.when(matched, F.col("_change"))).alias("_change"),
     )
-    return rows.groupBy("search_area", "full_date").agg(
+    mean = F.when(F.col("matched_listings") > 0, F.col("_change") / F.col("matched_listings"))
+    so_far = Window.partitionBy("search_area").orderBy("year", "month").rowsBetween(Window.unboundedPreceding, 0)
+    return ratios.select(
+        "search_area", "year", "month", "listings", "matched_listings",
+        F.exp(mean).alias("rent_ratio"),
+        (100 * F.exp(F.sum(F.coalesce(mean, F.lit(0.0))).over(so_far))).alias("rent_index"),
+    )
+
+
+def rent_summary_by_area(enriched: DataFrame, crawl_runs: DataFrame) -> DataFrame:
+    """Rents per search area and load date."""
+    return with_search_area(enriched, crawl_runs).groupBy("search_area", "full_date").agg(
         F.count(F.lit(1)).alias("listing_count"),
         F.countDistinct("listing_id").alias("distinct_listings"),
         F.avg("rent_representative").alias("avg_rent"),

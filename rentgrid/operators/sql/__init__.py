@@ -1,8 +1,8 @@
 """Reference SQL (DuckDB dialect) stating what several operators return.
 
 Each ``.sql`` file is one named result written over the stored tables
-(``raw_listings``, ``crawl_runs``, ``listing_pages``, ``listing_extract``) or
-over other named results listed on its ``-- depends:`` line.  ``reference_sql``
+(``raw_listings``, ``crawl_runs``, ``listing_pages``, ``listing_extract``,
+``short_term_listings``, ``short_term_stays``) or over other named results listed on its ``-- depends:`` line.  ``reference_sql``
 chains a result with everything it depends on into one query, which the tests
 run in DuckDB and compare with the Spark operator.
 """

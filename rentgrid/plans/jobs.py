@@ -16,7 +16,7 @@ from rentgrid.operators import analytics as an
 from rentgrid.operators import checks as ck
 from rentgrid.operators import crawl as cr
 from rentgrid.operators import fair_rent as fr
-from rentgrid.operators import marts, staging as stg, warehouse as wh
+from rentgrid.operators import marts, short_term as st, staging as stg, warehouse as wh
 from rentgrid.plans import incremental as inc
 from rentgrid.plans import refresh as rf
 from rentgrid.session import apply_runtime_conf, is_local, pin, work_folder
@@ -184,6 +184,10 @@ def rent_summary_by_area(spark: SparkSession, source_dir: str) -> DataFrame:
     return an.rent_summary_by_area(_enriched(spark, source_dir), read_table(spark, source_dir, "crawl_runs"))
 
 
+def matched_rent_index(spark: SparkSession, source_dir: str) -> DataFrame:
+    return an.matched_rent_index(_enriched(spark, source_dir), read_table(spark, source_dir, "crawl_runs"))
+
+
 def stale_listings(spark: SparkSession, source_dir: str) -> DataFrame:
     staged = pin(_staged(spark, source_dir), "staging")
     return an.stale_listings(wh.latest_per_listing(staged), wh.enriched_rows(staged))
@@ -205,6 +209,23 @@ def approx_distinct_listings_by_fsa(spark: SparkSession, source_dir: str) -> Dat
     return an.approx_distinct_listings_by_fsa(_enriched(spark, source_dir))
 
 
+# Short-term lets --------------------------------------------------------------
+
+
+def stage_short_term_stays(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Store usable stays and, in a table of their own, those set aside; return the usable ones."""
+    apply_runtime_conf(spark)
+    root = root or work_folder(spark, "short_term_stays")
+    units = read_table(spark, source_dir, "short_term_listings")
+    judged = pin(st.judged_stays(read_table(spark, source_dir, "short_term_stays"), units), "judged_stays")
+    _stored(judged.where("reason is not null").select("stay_id", "reason"), f"{root}/stays_set_aside")
+    return _stored(judged.where("reason is null").drop("reason"), f"{root}/stays")
+
+
+def short_term_income_gap(spark: SparkSession, source_dir: str) -> DataFrame:
+    return st.short_term_income_gap(stage_short_term_stays(spark, source_dir), _enriched(spark, source_dir))
+
+
 # Pages and crawls -----------------------------------------------------------
 
 

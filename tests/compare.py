@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["raw_listings", "crawl_runs", "listing_pages", "listing_extract"]
+TABLES = ["raw_listings", "crawl_runs", "listing_pages", "listing_extract", "short_term_listings", "short_term_stays"]
 
 
 def duck(source_dir: str) -> duckdb.DuckDBPyConnection:
