@@ -108,7 +108,11 @@ def text_quality(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
-BLOCKED_URLS = ["*spam-**", "*adult-**", "*ads-track**", "*-pills**", "*casino-**", "*-bets**"]  # anywhere in the host
+JUNK_WORDS = ["ads", "adult", "bet", "bets", "betting", "casino", "casinos", "pills", "porn", "spam"]
+# A label of the host is the word or has it between hyphens: casino.org and free-bets.net, not alphabets.org.
+BLOCKED_URLS = [
+    f"{before}{word}{after}" for word in JUNK_WORDS for before in ("", "*.", "*-") for after in ("", ".**", "-**", ":**", "/**")
+]
 
 
 def judged_urls(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from rentgrid.llm.decontamination import with_phrase_hits
 from rentgrid.llm.language_id import learn_languages, with_language
 from rentgrid.llm.preferences import format_preferences
 from rentgrid.llm.quality_rules import binomial_tail, judge_quality
+from rentgrid.llm.queries import BLOCKED_URLS
 from rentgrid.llm.url_filter import GlobAutomaton, judge_urls
 
 
@@ -75,6 +76,15 @@ def test_longest_url_rule_wins(spark):
     ]
 
 
+def test_junk_hosts_are_blocked_by_whole_words(spark):
+    # Hosts made up for this test.
+    junk = ["casino.example.com", "www.bets.example.com/en/", "SPAM.example.org", "adult-videos.org/x", "m.buy-pills.net:8080/", "my-ads-host.org", "top.casino", "play.bet:443"]
+    clean = ["alphabets.org", "downloads.example.com/", "oil-spills.org", "adults.example.com", "news.org/casino.html", "news.org/free-bets/", "news.org?u=casino.com", "spammer.io"]
+    pages = spark.createDataFrame([(f"https://{host}",) for host in junk + clean], "url string")
+    found = {r.url[8:]: r.verdict for r in judge_urls(pages, {}, BLOCKED_URLS).collect()}
+    assert found == dict.fromkeys(junk, "block") | dict.fromkeys(clean, "allow")
+
+
 def test_measures_equal_brute_force(spark, odd_docs):
     labels = spark.createDataFrame([(100, 1), (100, 0), (None, 1)], "doc_id long, quality int")
     texts = {r.doc_id: r.text or "" for r in odd_docs.collect()}
