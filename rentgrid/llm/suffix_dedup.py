@@ -136,7 +136,8 @@ class ByteBlock:
     def distinct(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Distinct anchor hashes in order of bucket, each anchor's place among them, and their buckets."""
         hashes, of = np.unique(self.hash, return_inverse=True)
-        bucket = (hashes >> np.uint64(20)) % np.uint64(self.buckets)
+        # Anchors were chosen for small lower halves of their hashes; the upper halves are spread evenly.
+        bucket = (hashes >> np.uint64(32)) % np.uint64(self.buckets)
         order = np.argsort(bucket, kind="stable")
         place = np.empty(len(order), np.int64)
         place[order] = np.arange(len(order))

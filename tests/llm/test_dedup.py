@@ -4,11 +4,13 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
+import pytest
 import xxhash
 
 from rentgrid.llm.components import connected_components
 from rentgrid.llm.simhash import near_duplicate_groups
-from rentgrid.llm.suffix_dedup import common_prefixes, remove_repeated_bytes, two_stage_order
+from rentgrid.llm.suffix_dedup import ByteBlock, common_prefixes, remove_repeated_bytes, two_stage_order
 from rentgrid.llm.window_dedup import remove_repeated_windows
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -47,6 +49,15 @@ def test_suffix_order_equals_sorting():
         assert same.tolist() == [a == b for a, b in zip(found, found[1:])]
 
 
+@pytest.mark.parametrize("buckets", [256, 800, 4096])
+def test_anchors_are_spread_evenly_over_buckets(buckets):
+    text = "".join(random.Random(3).choices("abcdefgh ", k=1_000_000))
+    _, _, bucket = ByteBlock(pa.table({"_id": [1], "_text": [text]}), 100, buckets).distinct()
+    counts = np.bincount(bucket, minlength=buckets)
+    mean = len(bucket) / buckets
+    assert len(bucket) > 20_000 and counts.max() < mean + 6 * mean**0.5 + 6
+
+
 def test_bytes_that_start_earlier_go(odd_docs):
     seen, expected = set(), {}
     for i, text in sorted(rows(odd_docs), key=lambda r: r[0]):
