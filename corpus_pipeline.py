@@ -20,6 +20,8 @@ from rentgrid.sources.tables import table_path
 
 # Texts with a smaller share of n-grams of any known language are taken for noise.
 LEAST_LANGUAGE_SHARE = 0.3
+# Texts without an n-gram: one letter that is a single byte in lower case (as those of İ and the Kelvin sign are), among ASCII signs.
+ONE_LETTER = r"^[\x00-@\[-`{-\x7F]*[A-Za-z\u0130\u212A][\x00-@\[-`{-\x7F]*$"
 
 
 def with_text(docs: DataFrame, text, columns: list[str]) -> DataFrame:
@@ -31,9 +33,16 @@ def with_text(docs: DataFrame, text, columns: list[str]) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drop documents without a letter or in no language that the corpus labels."""
-    judged = with_language(docs, learn_languages(docs))
-    return judged.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SHARE)).select(docs.columns)
+    """Drop documents without a letter or in no language that the corpus labels.
+
+    Texts too short for an n-gram stay, and so do all with letters if no language could be learned.
+    """
+    model = learn_languages(docs)
+    if not model.false_rate.any():  # no language has an n-gram
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    judged = with_language(docs, model)
+    known = (F.col("score") >= LEAST_LANGUAGE_SHARE) | F.col("text").rlike(ONE_LETTER)
+    return judged.where((F.col("lang_pred") != UNKNOWN) & known).select(docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
