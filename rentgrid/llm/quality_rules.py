@@ -26,7 +26,7 @@ def with_measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
     ``n_words`` and ``word_chars`` (characters in words), ``n_symbols``, ``n_lines``
     (with a word), ``n_dup_lines`` (equal to an earlier line) and ``n_repeat_words``
     (words in three-word windows that the text holds twice or more).  Windows are
-    compared by hashes of 63 bits less the length of their number.
+    compared by 64-bit hashes.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     trimmed = F.btrim(text, F.lit(BLANKS))
@@ -45,12 +45,18 @@ def with_measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
         "_low": F.expr("shiftleft(1L, length(bin(size(_words)))) - 1"),
     }).drop("_lines")
     word = lambda i: F.get("_words", i)
-    key = lambda i: F.xxhash64(word(i), word(i + 1), word(i + 2)).bitwiseAND(-F.col("_low") - 1).bitwiseOR(i.cast("long"))
+    hashed = lambda i: F.xxhash64(word(i), word(i + 1), word(i + 2))
+    key = lambda i: hashed(i).bitwiseAND(-F.col("_low") - 1).bitwiseOR(i.cast("long"))
     windows = F.when(F.size("_words") >= 3, F.transform(F.sequence(F.lit(0), F.size("_words") - 3), key))
-    docs = docs.withColumn("_keys", F.sort_array(F.coalesce(windows, F.array().cast("array<bigint>")))).drop("_words")
-    same = lambda x, i: x.bitwiseXOR(F.get("_keys", i)).between(F.lit(0), F.col("_low"))
-    repeated = F.filter("_keys", lambda x, i: F.coalesce(same(x, i - 1), F.lit(False)) | F.coalesce(same(x, i + 1), F.lit(False)))
-    docs = docs.withColumn("_at", F.sort_array(F.transform(repeated, lambda x: x.bitwiseAND(F.col("_low"))))).drop("_keys", "_low")
+    docs = docs.withColumn("_keys", F.sort_array(F.coalesce(windows, F.array().cast("array<bigint>"))))
+    same = lambda x, i: F.coalesce(x.bitwiseXOR(F.get("_keys", i)).between(F.lit(0), F.col("_low")), F.lit(False))
+    # Sorting plain numbers is quick and finds all repeats; the few windows left are compared by their whole hashes.
+    likely = F.transform(F.filter("_keys", lambda x, i: same(x, i - 1) | same(x, i + 1)), lambda x: x.bitwiseAND(F.col("_low")))
+    whole = lambda at: F.struct(hashed(at.cast("int")).alias("hash"), at.alias("at"))
+    docs = docs.withColumn("_likely", F.sort_array(F.transform(likely, whole))).drop("_keys", "_low", "_words")
+    equal = lambda x, i: F.coalesce(x["hash"] == F.get("_likely", i)["hash"], F.lit(False))
+    repeated = F.filter("_likely", lambda x, i: equal(x, i - 1) | equal(x, i + 1))
+    docs = docs.withColumn("_at", F.sort_array(F.transform(repeated, lambda x: x["at"]))).drop("_likely")
     covered = F.transform("_at", lambda x, i: F.least(F.lit(3).cast("long"), F.coalesce(F.get("_at", i + 1) - x, F.lit(3).cast("long"))))
     return docs.withColumn("n_repeat_words", F.aggregate(covered, F.lit(0).cast("long"), lambda a, b: a + b)).drop("_at")
 

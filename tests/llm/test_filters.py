@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from rentgrid.llm.decontamination import with_phrase_hits
 from rentgrid.llm.language_id import learn_languages, with_language
 from rentgrid.llm.preferences import format_preferences
-from rentgrid.llm.quality_rules import binomial_tail, judge_quality
+from rentgrid.llm.quality_rules import binomial_tail, judge_quality, with_measures
 from rentgrid.llm.queries import BLOCKED_URLS
 from rentgrid.llm.url_filter import GlobAutomaton, judge_urls
 
@@ -99,6 +99,13 @@ def test_measures_equal_brute_force(spark, odd_docs):
         assert (r.base_failed, r.kept) == (failed, not failed)  # too few labels to prove a cutoff
 
 
+def test_windows_with_partly_equal_hashes_are_no_repeats(spark):
+    # The hashes of "w6336963 x y" and "w30812927 x y" differ only in their last 17 bits.
+    text = " ".join(["w6336963 x y w30812927 x y", *(f"f{i}" for i in range(70_000)), "a b c a b c"])
+    docs = spark.createDataFrame([(text,), (text + " w6336963 x y",)], "text string")
+    assert sorted(r.n_repeat_words for r in with_measures(docs).collect()) == [6, 12]
+
+
 def test_binomial_tail_is_exact(spark):
     cases = [(100, 0), (500, 3), (3000, 10), (1, 0), (0, 0)]
     found = spark.createDataFrame(cases, "n long, k long").withColumn("p", binomial_tail(F.col("n"), F.col("k"), 0.01)).collect()
