@@ -407,9 +407,16 @@ def upsert_dim_listing(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def listing_history_versions(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
-    """Merge the loads that the history under ``root`` lacks into it; return all versions."""
+    """Merge the loads that the history under ``root`` lacks into it; return all versions.
+
+    The newest load is merged by itself into the stored versions of those before it.
+    """
     tables = inc.LoadedTables(spark, root or work_folder(spark, "listing_history"))
-    inc.add_to_history(tables, _staged(spark, source_dir))
+    staged = _staged(spark, source_dir)
+    newest = staged.agg(F.max("loaded_at")).first()[0]
+    if newest is not None:
+        inc.add_to_history(tables, staged.where(F.col("loaded_at") < F.lit(newest.isoformat()).cast("timestamp_ntz")))
+        inc.add_to_history(tables, staged)
     return inc.current_history(tables)
 
 

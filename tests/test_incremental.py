@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rentgrid.operators import history as hs, staging as stg
 from rentgrid.operators.warehouse import StarSchema, build_dim_listing
-from rentgrid.plans import incremental as inc
+from rentgrid.plans import incremental as inc, jobs
 from rentgrid.sources.tables import read_raw_listings
 from tests.compare import assert_same_rows
 
@@ -112,3 +112,12 @@ def test_history_merged_load_by_load(spark, odd_dir, tmp_path):
     inc.add_to_history(other, staged.where(F.col("loaded_at") == F.lit(times[1].isoformat()).cast("timestamp_ntz")))
     with pytest.raises(ValueError):
         inc.add_to_history(other, until(times[1]))
+
+
+def test_history_job_merges_the_newest_load_into_stored_versions(spark, odd_dir, tmp_path, monkeypatch):
+    merged, starts = [], hs.version_starts
+    monkeypatch.setattr(hs, "version_starts", lambda staged, latest=None: merged.append(latest is not None) or starts(staged, latest))
+    got = jobs.listing_history_versions(spark, odd_dir, str(tmp_path / "history")).collect()
+    assert merged == [False, True]
+    assert_same_rows([tuple(r) for r in got], expected_versions(stg.stage_listings(read_raw_listings(spark, odd_dir))))
+    assert len(jobs.listing_history_versions(spark, odd_dir, str(tmp_path / "history")).collect()) == len(got) and len(merged) == 2
