@@ -8,7 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentgrid.llm import packing
+from rentgrid.llm.alignment import align_tokens
 from rentgrid.llm.decontamination import with_phrase_hits
+from rentgrid.llm.hard_negatives import mine_hard_negatives
+from rentgrid.llm.histogram_packing import pack_by_histogram
 from rentgrid.llm.language_id import learn_languages, with_language
 from rentgrid.llm.quality_rules import judge_quality
 from rentgrid.llm.simhash import near_duplicate_groups
@@ -119,3 +122,30 @@ def judged_urls(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whether each page's URL may be crawled, and the rule that says so."""
     pages = spark.read.parquet(table_path(source_dir, "pages")).select("page_id", "url")
     return judge_urls(pages, URL_RULES, BLOCKED_URLS).drop("url")
+
+
+def window_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's word tokens in sequences of up to 4,096, almost without padding."""
+    docs = documents(spark, source_dir).select("doc_id", "text")
+    pieces = packing.tokenized_pieces(docs, tokenizer_path("word_bpe_49k.json"), 4096, end_id=2)
+    packed = pack_by_histogram(pieces, 4096, order_by=("doc_id", "start", "length"))
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def aligned_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document."""
+    docs = documents(spark, source_dir)
+    return align_tokens(docs, tokenizer_path(), tokenizer_path("piece_bpe_32k.model")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
+def hard_negatives(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows of other labels that score almost as high as the positives of every hundredth vector."""
+    rows = spark.read.parquet(table_path(source_dir, "embeddings"))
+    x = F.col("embedding")
+    finite = F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
+    # Every seventh label is moved on, so that near neighbours of another label exist.
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    whole = F.transform(x, lambda v: F.floor(v.cast("double") * 256))
+    return mine_hard_negatives(rows.where(finite).select("vec_id", label.alias("label"), whole.alias("vector")), F.col("vec_id") % 100 == 0)
