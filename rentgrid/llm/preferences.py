@@ -56,3 +56,44 @@ def format_preferences(chosen: DataFrame, rejected: DataFrame, id_col: str = "co
         joined("_rejected").alias("rejected"),
         _learned(F.col("_rejected"), learn_role).alias("rejected_spans"),
     )
+
+
+MARKERS = ("<|im_start|>", "<|im_end|>")
+ROLES = ("system", "user", "assistant")
+
+
+def blank(text: Column) -> Column:
+    """NULL, or nothing but spaces, tabs and line breaks."""
+    return F.coalesce(F.btrim(text, F.lit(" \t\r\n")) == "", F.lit(True))
+
+
+def judged_answer_pairs(pairs: DataFrame) -> DataFrame:
+    """Judged answers to a conversation in one chat template, each with ``reason``, NULL for pairs to train on.
+
+    ``prompt`` holds the conversation with the opening of the answer, ``chosen`` and
+    ``rejected`` the answers with their end mark.  Reasons to set a pair aside, the
+    first that applies: 'bad_prompt' (no messages, a blank text, another role, or
+    no question at the end), 'no_answer', 'no_preference' (equal answers), 'marker'
+    (a text holds a mark of the template) and 'repeat' (of equal pairs the smallest id stays).
+    """
+    start, end = MARKERS
+    sound = lambda m: m.isNotNull() & ~blank(m["text"]) & F.coalesce(m["role"].isin(*ROLES), F.lit(False))
+    asked = (F.size("prompt") > 0) & F.forall("prompt", sound) & (F.element_at("prompt", -1)["role"] == "user")
+    marked = lambda text: text.contains(start) | text.contains(end)
+    reason = (
+        F.when(~F.coalesce(F.when(F.size("prompt") > 0, asked), F.lit(False)), "bad_prompt")
+        .when(blank(F.col("chosen")) | blank(F.col("rejected")), "no_answer")
+        .when(F.col("chosen") == F.col("rejected"), "no_preference")
+        .when(marked(F.col("chosen")) | marked(F.col("rejected")) | F.exists("prompt", lambda m: marked(m["text"])), "marker")
+    )
+    judged = pairs.select("pair_id", "prompt", "chosen", "rejected", reason.alias("_reason"))
+    first = judged.where("_reason is null").groupBy("prompt", "chosen", "rejected").agg(F.min("pair_id").alias("pair_id"))
+    judged = judged.join(first.select("pair_id", F.lit(True).alias("_first")), "pair_id", "left")
+    message = lambda m: F.concat(F.lit(start), m["role"], F.lit("\n"), m["text"], F.lit(f"{end}\n"))
+    return judged.select(
+        "pair_id",
+        F.concat(F.array_join(F.transform("prompt", message), ""), F.lit(f"{start}assistant\n")).alias("prompt"),
+        F.concat("chosen", F.lit(f"{end}\n")).alias("chosen"),
+        F.concat("rejected", F.lit(f"{end}\n")).alias("rejected"),
+        F.coalesce("_reason", F.when(F.col("_first").isNull(), "repeat")).alias("reason"),
+    )

@@ -13,12 +13,14 @@ from rentgrid.llm.decontamination import with_phrase_hits
 from rentgrid.llm.hard_negatives import mine_hard_negatives
 from rentgrid.llm.histogram_packing import pack_by_histogram
 from rentgrid.llm.language_id import learn_languages, with_language
+from rentgrid.llm.preferences import judged_answer_pairs
 from rentgrid.llm.quality_rules import judge_quality
 from rentgrid.llm.simhash import near_duplicate_groups
 from rentgrid.llm.suffix_dedup import remove_repeated_bytes
 from rentgrid.llm.token_counts import with_token_counts
 from rentgrid.llm.url_filter import judge_urls
 from rentgrid.llm.window_dedup import remove_repeated_windows
+from rentgrid.session import work_folder
 from rentgrid.sources.tables import table_path
 
 
@@ -149,3 +151,13 @@ def hard_negatives(spark: SparkSession, source_dir: str) -> DataFrame:
     label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
     whole = F.transform(x, lambda v: F.floor(v.cast("double") * 256))
     return mine_hard_negatives(rows.where(finite).select("vec_id", label.alias("label"), whole.alias("vector")), F.col("vec_id") % 100 == 0)
+
+
+def preference_pairs(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Store the judged answer pairs to train on and, in a table of their own, those set aside; return the former."""
+    root = root or work_folder(spark, "preference_pairs")
+    judged = judged_answer_pairs(spark.read.parquet(table_path(source_dir, "answer_pairs")))
+    judged.write.mode("overwrite").parquet(f"{root}/judged_pairs")
+    judged = spark.read.parquet(f"{root}/judged_pairs")
+    judged.where("reason is not null").select("pair_id", "reason").write.mode("overwrite").parquet(f"{root}/pairs_set_aside")
+    return judged.where("reason is null").drop("reason")
