@@ -238,6 +238,29 @@ def matched_rent_index(enriched: DataFrame, crawl_runs: DataFrame) -> DataFrame:
     )
 
 
+def time_on_market(enriched: DataFrame, crawl_runs: DataFrame) -> DataFrame:
+    """Share of listings still on offer after so many days, per search area and property group.
+
+    Listings that are still on offer count as long as they were watched (the
+    product-limit estimate), so they don't make stays look shorter than they are.
+    """
+    group = ["search_area", "property_group"]
+    rows = with_search_area(enriched, crawl_runs).select(*group, "listing_id", "full_date")
+    lives = rows.groupBy(*group, "listing_id").agg(F.min("full_date").alias("_first"), F.max("full_date").alias("_last"))
+    # Load dates are few: one row per area and date.
+    dates = Window.partitionBy("search_area").orderBy("full_date")
+    loads = rows.select("search_area", "full_date").distinct().select(
+        "search_area", F.col("full_date").alias("_last"), F.lead("full_date").over(dates).alias("_next"), F.min("full_date").over(dates).alias("_start")
+    )
+    watched = lives.join(loads, ["search_area", "_last"]).where(F.col("_first") > F.col("_start"))
+    days = F.datediff(F.coalesce("_next", "_last"), "_first")
+    lasting = watched.groupBy(*group, days.alias("days")).agg(F.count("*").alias("_n"), F.count("_next").alias("gone"))
+    longer = Window.partitionBy(*group).orderBy(F.desc("days"))
+    at_risk = lasting.withColumn("at_risk", F.sum("_n").over(longer)).where("gone > 0")
+    so_far = Window.partitionBy(*group).orderBy("days").rowsBetween(Window.unboundedPreceding, 0)
+    return at_risk.select(*group, "days", "at_risk", "gone", F.product(1 - F.col("gone") / F.col("at_risk")).over(so_far).alias("share_remaining"))
+
+
 def rent_summary_by_area(enriched: DataFrame, crawl_runs: DataFrame) -> DataFrame:
     """Rents per search area and load date."""
     return with_search_area(enriched, crawl_runs).groupBy("search_area", "full_date").agg(

@@ -26,18 +26,16 @@ def assign_dense_keys(
     df: DataFrame,
     order_by: list,
     key_col: str,
-    num_partitions: int | None = None,
 ) -> DataFrame:
     """Add ``key_col`` numbering rows 1..n in ``order_by`` order (NULLs last).
 
     Rows that tie on ``order_by`` take consecutive keys; pass a total order for
     keys that repeat across reruns.  The result is checkpointed.
     """
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [_as_order(c) for c in order_by]
+    # Without a fixed number, adaptive execution merges small neighbouring ranges.
     placed = (
-        df.repartitionByRange(n, *order)
+        df.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_row", F.monotonically_increasing_id())

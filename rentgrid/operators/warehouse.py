@@ -76,7 +76,7 @@ def build_dim_property(staging: DataFrame) -> DataFrame:
         .distinct()
         .withColumn("is_auxiliary_listing", F.lit(False))
     )
-    return assign_dense_keys(props, ["property_type", "property_group"], "property_key", num_partitions=1).select(
+    return assign_dense_keys(props, ["property_type", "property_group"], "property_key").select(
         DIM_PROPERTY_COLUMNS
     )
 

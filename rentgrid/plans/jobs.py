@@ -16,7 +16,8 @@ from rentgrid.operators import analytics as an
 from rentgrid.operators import checks as ck
 from rentgrid.operators import crawl as cr
 from rentgrid.operators import fair_rent as fr
-from rentgrid.operators import marts, short_term as st, staging as stg, warehouse as wh
+from rentgrid.operators import rent_effect as re
+from rentgrid.operators import comparables, dashboard, marts, short_term as st, staging as stg, warehouse as wh
 from rentgrid.plans import incremental as inc
 from rentgrid.plans import refresh as rf
 from rentgrid.session import apply_runtime_conf, is_local, pin, work_folder
@@ -209,6 +210,20 @@ def approx_distinct_listings_by_fsa(spark: SparkSession, source_dir: str) -> Dat
     return an.approx_distinct_listings_by_fsa(_enriched(spark, source_dir))
 
 
+def comparable_listings(spark: SparkSession, source_dir: str) -> DataFrame:
+    return comparables.comparable_listings(_enriched(spark, source_dir))
+
+
+def time_on_market(spark: SparkSession, source_dir: str) -> DataFrame:
+    return an.time_on_market(_enriched(spark, source_dir), read_table(spark, source_dir, "crawl_runs"))
+
+
+def market_dashboard(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Publish the dashboard's table in layer ``mart`` under ``root``, replacing it in full."""
+    table = dashboard.market_dashboard(_enriched(spark, source_dir), read_table(spark, source_dir, "crawl_runs"))
+    return publish_table(spark, table, "mart", "market_dashboard", root or work_folder(spark, "layers"))
+
+
 # Short-term lets --------------------------------------------------------------
 
 
@@ -226,6 +241,26 @@ def short_term_income_gap(spark: SparkSession, source_dir: str) -> DataFrame:
     return st.short_term_income_gap(stage_short_term_stays(spark, source_dir), _enriched(spark, source_dir))
 
 
+def short_term_occupancy(spark: SparkSession, source_dir: str) -> DataFrame:
+    return st.short_term_occupancy(stage_short_term_stays(spark, source_dir), read_table(spark, source_dir, "short_term_listings"))
+
+
+def short_term_break_even(spark: SparkSession, source_dir: str) -> DataFrame:
+    return st.short_term_break_even(stage_short_term_stays(spark, source_dir), _enriched(spark, source_dir))
+
+
+def airbnb_density_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    return re.density_impact(stage_short_term_stays(spark, source_dir), _enriched(spark, source_dir))
+
+
+def short_term_rent_effect(spark: SparkSession, source_dir: str) -> DataFrame:
+    return re.rent_effect(airbnb_density_impact(spark, source_dir), _enriched(spark, source_dir))
+
+
+def short_term_conversions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return st.short_term_conversions(read_table(spark, source_dir, "short_term_listings"), _staged(spark, source_dir))
+
+
 # Pages and crawls -----------------------------------------------------------
 
 
@@ -283,10 +318,10 @@ def ingest_search_pages(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def load_extract_to(spark: SparkSession, extract: DataFrame, crawl_runs: DataFrame, raw_dir: str) -> DataFrame:
-    """Load extract rows into the raw layer at ``raw_dir``; return the per-run report."""
-    rows, report = rl.load_extract(extract, crawl_runs)
+    """Load extract rows into the raw layer at ``raw_dir``; return the account of all runs."""
+    rows, account = rl.load_extract(extract, crawl_runs)
     rl.write_raw_layer(rows, raw_dir)
-    return report
+    return account
 
 
 def load_raw_listings(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -323,6 +358,19 @@ def ingest_and_load_pages(spark: SparkSession, source_dir: str) -> DataFrame:
     return rl.read_raw_layer(spark, f"{out}/raw/rental_listings")
 
 
+def load_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What the raw load does with every run, from the flat extracts and from stored pages."""
+    apply_runtime_conf(spark)
+    runs = read_table(spark, source_dir, "crawl_runs")
+    pages = pin(pg.scan_pages(read_table(spark, source_dir, "listing_pages")), "pages")
+    sources = {
+        "extract": read_table(spark, source_dir, "listing_extract"),
+        "pages": first_crawl_per_run(pin(cr.ingest_search_pages(pages), "extract")),
+    }
+    accounts = [rl.load_extract(rows, runs)[1].select(F.lit(source).alias("source"), "*") for source, rows in sources.items()]
+    return accounts[0].unionByName(accounts[1])
+
+
 def extract_schema_check(spark: SparkSession, source_dir: str) -> DataFrame:
     return ex.extract_schema_check(read_table(spark, source_dir, "listing_extract"))
 
@@ -351,7 +399,8 @@ def raw_rows_from_extract(crawl_runs: DataFrame):
     """The raw load applied to an extract produced from pages: its rows and its report."""
 
     def load(extract: DataFrame) -> tuple[DataFrame, DataFrame]:
-        return rl.load_extract(first_crawl_per_run(extract), crawl_runs)
+        rows, account = rl.load_extract(first_crawl_per_run(extract), crawl_runs)
+        return rows.drop("run_id"), account
 
     return load
 

@@ -3,7 +3,8 @@
 Each run's rows get the declared raw types and the run's load time stamp.  A
 run is all-or-nothing: a date text that is not a timestamp, or one listing id
 with two different rows, rejects the whole run.  The raw layer is stored
-partitioned by load, so reloading a run replaces exactly its partition.
+partitioned by run, so reloading a run replaces exactly its own rows, also if
+another run has the same load time.
 """
 
 from __future__ import annotations
@@ -16,7 +17,6 @@ from rentgrid.schemas import DOUBLE_COLUMNS, RAW_COLUMNS, RAW_SCHEMA
 from rentgrid.session import pin
 
 DATE_COLUMNS = ["created_date", "modified_date"]
-LOAD_PARTITION = "load_key"
 
 
 def api_timestamp(text: Column) -> Column:
@@ -54,61 +54,53 @@ def typed_extract(extract: DataFrame) -> DataFrame:
 
 
 def load_extract(extract: DataFrame, crawl_runs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Typed raw rows of every accepted run with a load time, and a per-run report.
+    """Typed raw rows of every accepted run, with their run_id, and an account of all runs.
 
-    The report has one row per run present in the extract: run_id, loaded_at,
-    rows_loaded, and reason (NULL when loaded, else 'no_load_time',
-    'malformed_timestamp' or 'conflicting_listing_id').
+    The account has one row per run in ``crawl_runs`` or the extract: run_id,
+    search_area, loaded_at, rows_offered (repeats included), rows_loaded,
+    bad_date_rows and outcome: the first that applies of 'no_rows',
+    'no_load_time', 'bad_date', 'conflicting_rows' and 'loaded'.
     """
-    typed = typed_extract(extract)
     payload = [c for c in RAW_COLUMNS if c != "loaded_at"]
-    distinct_rows = typed.select("run_id", *payload).distinct()
-    bad_dates = typed.groupBy("run_id").agg(F.max(F.col("_bad_date").cast("int")).alias("_bad"))
-    conflicts = (
-        distinct_rows.groupBy("run_id", "listing_id")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") > 1)
-        .groupBy("run_id")
-        .agg(F.lit(1).alias("_conflict"))
+    count = F.count(F.lit(1))
+    # Each different row once, with how often it came; read for the account and again for the output.
+    rows = pin(
+        typed_extract(extract).groupBy("run_id", *payload).agg(count.alias("_n"), F.count_if("_bad_date").alias("_bad")), "typed_extract"
     )
-    runs = crawl_runs.select(F.col("run_id").cast("long").alias("run_id"), "loaded_at")
-    verdict = (
-        bad_dates.join(conflicts, "run_id", "left")
-        .join(runs, "run_id", "left")
-        .select(
+    listings = rows.groupBy("run_id", "listing_id").agg(count.alias("_rows"), F.sum("_n").alias("_n"), F.sum("_bad").alias("_bad"))
+    offered = listings.groupBy("run_id").agg(
+        F.sum("_n").alias("_offered"), F.sum("_bad").alias("_bad"), F.sum("_rows").alias("_different"), F.max("_rows").alias("_most")
+    )
+    runs = crawl_runs.select(F.col("run_id").cast("long").alias("run_id"), "search_area", "loaded_at")
+    outcome = (
+        F.when(F.col("_offered").isNull(), "no_rows")
+        .when(F.col("loaded_at").isNull(), "no_load_time")
+        .when(F.col("_bad") > 0, "bad_date")
+        .when(F.col("_most") > 1, "conflicting_rows")
+        .otherwise("loaded")
+    )
+    counted = lambda name: F.coalesce(name, F.lit(0)).cast("long")
+    account = pin(
+        runs.join(offered, "run_id", "full").select(
             "run_id",
+            "search_area",
             "loaded_at",
-            F.when(F.col("loaded_at").isNull(), F.lit("no_load_time"))
-            .when(F.col("_bad") == 1, F.lit("malformed_timestamp"))
-            .when(F.col("_conflict") == 1, F.lit("conflicting_listing_id"))
-            .alias("reason"),
-        )
+            counted("_offered").alias("rows_offered"),
+            F.when(outcome == "loaded", F.col("_different")).otherwise(0).cast("long").alias("rows_loaded"),
+            counted("_bad").alias("bad_date_rows"),
+            outcome.alias("outcome"),
+        ),
+        "load_account",
     )
-    # One row per run: pinned once, then broadcast after a size check.
-    verdict = pin(verdict, "load_verdict")
-    accepted = verdict.where(F.col("reason").isNull()).select("run_id", "loaded_at")
-    rows = distinct_rows.join(accepted, "run_id").select(RAW_COLUMNS)
-    loaded = rows.groupBy("loaded_at").agg(F.count(F.lit(1)).alias("rows_loaded"))
-    report = verdict.join(loaded, "loaded_at", "left").select(
-        "run_id",
-        "loaded_at",
-        F.when(F.col("reason").isNull(), F.coalesce("rows_loaded", F.lit(0))).otherwise(F.lit(0)).cast("long").alias("rows_loaded"),
-        "reason",
-    )
-    return rows, report
+    accepted = account.where("outcome = 'loaded'").select("run_id", "loaded_at")
+    return rows.join(accepted, "run_id").select("run_id", *RAW_COLUMNS), account
 
 
 def write_raw_layer(rows: DataFrame, path: str) -> None:
-    """Append loads to the raw layer; a load already present is replaced, never doubled."""
-    (
-        rows.withColumn(LOAD_PARTITION, F.date_format("loaded_at", "yyyyMMdd'T'HHmmss.SSSSSS"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(LOAD_PARTITION)
-        .parquet(path)
-    )
+    """Add runs to the raw layer; a run already present is replaced, never doubled."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(path)
 
 
 def read_raw_layer(spark, path: str) -> DataFrame:
-    """The raw layer with its declared columns, whatever loads it holds, also none."""
+    """The raw layer with its declared columns, whatever runs it holds, also none."""
     return spark.read.schema(RAW_SCHEMA).parquet(path).select(RAW_COLUMNS)

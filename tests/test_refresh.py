@@ -81,6 +81,7 @@ def test_refresh_from_pages_keeps_a_report_of_every_run(spark, odd_dir, tmp_path
     assert set(published) == {("extract", "listing_extract"), *rf.REFRESH_TABLES}
     report = spark.read.parquet(f"{root}/load_reports").collect()
     runs = {r.run_id for r in LayerStore(spark, root).read("extract", "listing_extract").select("run_id").distinct().collect()}
+    runs |= {r.run_id for r in read_table(spark, odd_dir, "crawl_runs").collect()}
     assert Counter(r.run_id for r in report) == Counter(runs)
     assert sum(r.rows_loaded for r in report) == published[rf.RAW]
 
@@ -100,7 +101,7 @@ def test_a_load_without_an_accepted_run_is_empty(spark, odd_dir, tmp_path):
     extract = read_table(spark, odd_dir, "listing_extract")
     runs = read_table(spark, odd_dir, "crawl_runs").withColumn("loaded_at", F.lit(None).cast("timestamp_ntz"))
     report = jobs.load_extract_to(spark, extract, runs, str(tmp_path / "raw"))
-    assert {r.reason for r in report.collect()} == {"no_load_time"}
+    assert {r.outcome for r in report.collect() if r.rows_offered} == {"no_load_time"}
     assert jobs.rl.read_raw_layer(spark, str(tmp_path / "raw")).count() == 0
 
 

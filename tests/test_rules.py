@@ -104,8 +104,8 @@ def test_raw_load_rules(spark):
         ("f", "5", 900.0, None, None, 1.0, 4),
     ]
     runs = spark.createDataFrame(
-        [(1, dt.datetime(2024, 11, 12)), (2, dt.datetime(2024, 11, 13)), (3, dt.datetime(2024, 11, 14)), (4, None)],
-        "run_id bigint, loaded_at timestamp_ntz",
+        [(1, "a", dt.datetime(2024, 11, 12)), (2, "a", dt.datetime(2024, 11, 13)), (3, "b", dt.datetime(2024, 11, 14)), (4, "b", None), (5, "b", None)],
+        "run_id bigint, search_area string, loaded_at timestamp_ntz",
     )
     loaded, report = rl.load_extract(spark.createDataFrame(rows, schema), runs)
     got = sorted((r.listing_id, r.rent_min, r.created_date, r.modified_date, r.images_count) for r in loaded.collect())
@@ -113,8 +113,10 @@ def test_raw_load_rules(spark):
         ("1", 1500.0, dt.datetime(2024, 11, 11, 1, 25, 1, 498000), dt.datetime(2024, 10, 19, 2, 3, 12), 3),
         ("2", None, None, dt.datetime(2024, 9, 7, 22, 14, 59), None),
     ]
-    reasons = {r.run_id: r.reason for r in report.collect()}
-    assert reasons == {1: None, 2: "malformed_timestamp", 3: "conflicting_listing_id", 4: "no_load_time"}
+    account = sorted((r.run_id, r.rows_offered, r.rows_loaded, r.bad_date_rows, r.outcome) for r in report.collect())
+    assert account == [
+        (1, 3, 2, 0, "loaded"), (2, 1, 0, 1, "bad_date"), (3, 2, 0, 0, "conflicting_rows"), (4, 1, 0, 0, "no_load_time"), (5, 0, 0, 0, "no_rows")
+    ]
 
 
 def test_raw_reload_replaces(spark, small_dir, tmp_path):
@@ -126,3 +128,15 @@ def test_raw_reload_replaces(spark, small_dir, tmp_path):
     first = rl.read_raw_layer(spark, path).count()
     rl.write_raw_layer(rows, path)
     assert rl.read_raw_layer(spark, path).count() == first > 0
+
+
+def test_runs_with_one_load_time_reload_apart(spark, tmp_path):
+    at = dt.datetime(2024, 11, 12)
+    runs = spark.createDataFrame([(1, "a", at), (2, "b", at)], "run_id long, search_area string, loaded_at timestamp_ntz")
+    rows = spark.createDataFrame([(1, "x"), (1, "y"), (2, "x")], "run_id long, listing_id string")
+    path = str(tmp_path / "raw")
+    loaded, account = rl.load_extract(rows, runs)
+    rl.write_raw_layer(loaded, path)
+    assert {r.run_id: r.rows_loaded for r in account.collect()} == {1: 2, 2: 1}
+    rl.write_raw_layer(rl.load_extract(rows.where("run_id = 2"), runs)[0], path)
+    assert sorted(r.listing_id for r in rl.read_raw_layer(spark, path).collect()) == ["x", "x", "y"]
