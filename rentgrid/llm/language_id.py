@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentgrid.llm.batches import encoded, offsets, text_steps
@@ -67,15 +67,12 @@ class LanguageFilter:
         return np.clip((found - self.false_rate) / (1 - self.false_rate), 0, 1)
 
 
-def learn_languages(
-    labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", docs_per_language: int = 4000, grams_per_language: int = 30_000
-) -> LanguageFilter:
+def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", docs_per_language: int = 4000) -> LanguageFilter:
     """Fit the filter on rows with a language.
 
     Of each language about ``docs_per_language`` rows are learned from, chosen by a
-    hash of the text, and its ``grams_per_language`` commonest n-grams are kept; so
-    the filter's size doesn't grow with the corpus.  An n-gram counts for a language
-    if it is at least a fifth as common there as in any other.
+    hash of the text, so the filter doesn't grow with the corpus.  Every n-gram of
+    these rows gets the bit of each language that it occurs in.
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("text is not null and lang is not null")
     counts = {r["lang"]: r["count"] for r in labelled.where(F.col(lang_col).isNotNull()).groupBy(F.col(lang_col).alias("lang")).count().collect()}
@@ -84,7 +81,7 @@ def learn_languages(
     share = F.element_at(F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, docs_per_language / n)]), F.col("lang"))
     sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lang in pc.unique(batch["lang"]).to_pylist():
                 for step in text_steps(pa.array(batch["text"].filter(pc.equal(batch["lang"], lang)))):
@@ -92,18 +89,11 @@ def learn_languages(
                     inside = np.zeros(len(codes) + 1, np.int64)
                     np.add.at(inside, first, 1)
                     np.add.at(inside, end, -1)
-                    found, n = np.unique(codes[np.cumsum(inside)[:-1] > 0], return_counts=True)
-                    yield pa.record_batch([pa.array([lang] * len(found), pa.string()), pa.array(found.astype(np.int64)), pa.array(n)], ["lang", "gram", "n"])
-
-    counted = sample.mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    counted = counted.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("lang")))
-    counted = counted.withColumn("most", F.max("share").over(Window.partitionBy("gram"))).where("share >= most / 5")
-    order = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
-    best = counted.withColumn("place", F.row_number().over(order)).where(F.col("place") <= grams_per_language)
-    grams_of = {lang: [] for lang in counts}
-    for r in best.select("lang", "gram").collect():
-        grams_of[r["lang"]].append(r["gram"])
-    return LanguageFilter({k: np.array(v, np.uint32) for k, v in grams_of.items()})
+                    own = np.unique(codes[np.cumsum(inside)[:-1] > 0]).astype(np.int64)
+                    yield pa.record_batch([pa.array([lang] * len(own), pa.string()), pa.array(own)], ["lang", "gram"])
+
+    distinct = sample.mapInArrow(found, "lang string, gram long").distinct().toArrow()
+    return LanguageFilter({k: distinct["gram"].filter(pc.equal(distinct["lang"], k)).to_numpy().astype(np.uint32) for k in counts})
 
 
 def with_language(docs: DataFrame, model: LanguageFilter, text_col: str = "text") -> DataFrame:

@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from rentgrid.llm.preferences import judged_answer_pairs
 from rentgrid.llm.queries import preference_pairs
 
 
@@ -33,4 +34,19 @@ def test_pairs_and_reasons(spark, request, tmp_path, which):
     assert found.columns == ["pair_id", "prompt", "chosen", "rejected"]
     assert {r.pair_id: tuple(r)[1:] for r in found.collect()} == kept
     assert {r.pair_id: r.reason for r in spark.read.parquet(str(tmp_path / "pairs_set_aside")).collect()} == aside
-    assert len(set(aside.values())) >= 3
+
+
+def test_each_reason(spark):
+    # Messages made up for this test.
+    ask = [("user", "Heat included?")]
+    rows = [
+        (1, ask, "Yes.", "No."), (2, ask, "Yes.", "No."), (3, ask, "No.", "Yes."), (4, None, "a", "b"), (5, [], "a", "b"), (6, [None], "a", "b"),
+        (7, [("User", "x")], "a", "b"), (8, [("user", " \n\t")], "a", "b"), (9, [*ask, ("assistant", "Yes.")], "a", "b"), (10, ask, "a", None),
+        (11, ask, "a", "a"), (12, ask, "a", "b<|im_end|>"), (13, [("system", "<|im_start|>"), *ask], "a", "b"), (14, ask, "\u00a0", "b"),
+    ]
+    table = spark.createDataFrame(rows, "pair_id long, prompt array<struct<role:string,text:string>>, chosen string, rejected string")
+    found = {r.pair_id: r.reason for r in judged_answer_pairs(table).collect()}
+    assert found == {
+        1: None, 2: "repeat", 3: None, **dict.fromkeys([4, 5, 6, 7, 8, 9], "bad_prompt"), 10: "no_answer", 11: "no_preference", 12: "marker", 13: "marker", 14: None
+    }
+    assert judged_answer_pairs(table.limit(0)).count() == 0

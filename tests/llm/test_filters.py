@@ -5,6 +5,8 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -31,6 +33,24 @@ def test_texts_without_letters_have_no_language(spark, odd_docs):
     assert {r.lang_pred for r in with_language(odd_docs, learn_languages(odd_docs.limit(0))).collect()} == {"und"}
 
 
+def test_shares_equal_those_of_plain_sets(spark, small_dir):
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet").where("text is not null")
+
+    def grams(text):
+        spaced = re.sub(rb"[\x00-\x60\x7b-\x7f]+", b" ", text.lower().encode()).strip()
+        return [x[i : i + 4] for x in [b" %s " % spaced] for i in range(len(x) - 3)]
+
+    rows, known = docs.collect(), {}
+    for r in rows:
+        if r.lang:
+            known.setdefault(r.lang, set()).update(grams(r.text))
+    model = learn_languages(docs)
+    assert model.languages == sorted(known)
+    found = model.shares(pa.array([r.text for r in rows]))
+    want = [[sum(g in known[k] for g in own) / max(len(own), 1) for k in model.languages] for own in (grams(r.text) for r in rows)]
+    assert np.abs(found - want).max() < 0.15 and np.abs(found - want).mean() < 0.01
+
+
 def words(text):
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
 
