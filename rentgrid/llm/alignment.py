@@ -23,7 +23,7 @@ from rentgrid.llm.word_ids import text_bytes, text_encoder, with_blank
 from rentgrid.session import pin
 
 # Bytes of text that one block of documents holds, and ends that one piece of a merge takes.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 3 << 20
 PIECE = 1 << 16
 # Links of a group above which its repeated ids are merged before they are paired.
 LARGE_GROUP = 256
@@ -92,10 +92,10 @@ def linked_pairs(a: np.ndarray, b: np.ndarray, a_at: np.ndarray, b_at: np.ndarra
     return found[0] if len(found) == 1 else counted(*map(np.concatenate, zip(*found)))
 
 
-def written_groups(a: np.ndarray, b: np.ndarray, a_at: np.ndarray, b_at: np.ndarray, names: list[bytes]) -> tuple[bytes, np.ndarray]:
+def written_groups(a: np.ndarray, b: np.ndarray, a_at: np.ndarray, b_at: np.ndarray, names: np.ndarray, size: np.ndarray) -> tuple[bytes, np.ndarray]:
     """All groups as ``a1,a2|b1;`` in one string, and where each group starts in it.
 
-    ``names`` holds the decimal ids, first with a comma, then with a bar, then with a semicolon behind.
+    ``names`` holds the decimal ids, first with a comma, then with a bar, then with a semicolon behind, ``size`` their lengths.
     """
     n = len(names) // 3
     a, b = a.astype(np.int64), b.astype(np.int64)
@@ -104,8 +104,12 @@ def written_groups(a: np.ndarray, b: np.ndarray, a_at: np.ndarray, b_at: np.ndar
     order = np.empty(len(a) + len(b), np.int64)
     order[np.arange(len(a)) + np.repeat(b_at[:-1], np.diff(a_at))] = a
     order[np.arange(len(b)) + np.repeat(a_at[1:], np.diff(b_at))] = b
-    size = np.fromiter(map(len, names), np.int64, len(names))
-    return b"".join(map(names.__getitem__, order.tolist())), offsets(size[order])[a_at + b_at]
+    return b"".join(names[order].tolist()), offsets(size[order])[a_at + b_at]
+
+
+def byte_strings(values: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """An array to pick byte strings from without copying them, and their lengths."""
+    return np.array(values, object), np.array([*map(len, values)], np.int64)
 
 
 class Aligner:
@@ -115,19 +119,19 @@ class Aligner:
         self.a, self.b = text_encoder(path_a, specials=False), text_encoder(path_b)
         model = self.b.words.model
         pieces = [(i, model.id_to_piece(i)) for i in range(model.vocab_size())]
-        self.bytes_b = [bytes([int(p[3:5], 16)]) if model.is_byte(i) else p.replace("\u2581", " ").encode() for i, p in pieces]
-        self.size_a, self.size_b = self.a.words.size, np.array([*map(len, self.bytes_b)])
+        self.bytes_b, self.size_b = byte_strings([bytes([int(p[3:5], 16)]) if model.is_byte(i) else p.replace("\u2581", " ").encode() for i, p in pieces])
+        self.size_a = self.a.words.size
         ids = range(max(len(self.size_a), len(pieces)))
         if ids.stop > 1 << 16:
             raise ValueError("vocabularies may hold 65,536 tokens at most")
-        self.names = [b"%d%s" % (i, sign) for sign in (b",", b"|", b";") for i in ids]
+        self.names, self.name_size = byte_strings([b"%d%s" % (i, sign) for sign in (b",", b"|", b";") for i in ids])
 
     def tokens(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Ids of A and B and each text's place in them; none where the bytes of B aren't those of the text."""
         spaced = with_blank(texts)
         (a, a_at), (b, b_at) = self.a(spaced), self.b(texts)
         data, at = text_bytes(spaced)
-        data, joined = data.tobytes(), b"".join(map(self.bytes_b.__getitem__, b.tolist()))
+        data, joined = data.tobytes(), b"".join(self.bytes_b[b].tolist())
         if data != joined:
             own = offsets(self.size_b[b])[b_at]
             same = np.array([data[i:j] == joined[k:m] for i, j, k, m in zip(at, at[1:], own, own[1:])])
@@ -146,7 +150,7 @@ class Aligner:
         n_groups = np.diff(groups_at)
         keys, n = linked_pairs(a, b, group_a, group_b, np.repeat(np.arange(len(ids)), n_groups))
         pairs, place = np.unique(keys & 0xFFFFFFFF, return_inverse=True)
-        written, at = written_groups(a, b, group_a, group_b, self.names)
+        written, at = written_groups(a, b, group_a, group_b, self.names, self.name_size)
         # The last sign of a text's groups is the semicolon that would part it from the next.
         groups = [written[i : max(i, j - 1)] for i, j in zip(at[groups_at], at[groups_at[1:]])]
         links_at = np.searchsorted(keys >> 32, np.arange(len(ids) + 1))
