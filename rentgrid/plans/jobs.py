@@ -19,6 +19,7 @@ from rentgrid.operators import fair_rent as fr
 from rentgrid.operators import rent_effect as re
 from rentgrid.operators import comparables, dashboard, marts, short_term as st, staging as stg, warehouse as wh
 from rentgrid.plans import incremental as inc
+from rentgrid.plans import market_study as ms
 from rentgrid.plans import refresh as rf
 from rentgrid.session import apply_runtime_conf, is_local, pin, work_folder
 from rentgrid.sources import extract as ex
@@ -261,6 +262,17 @@ def short_term_conversions(spark: SparkSession, source_dir: str) -> DataFrame:
     return st.short_term_conversions(read_table(spark, source_dir, "short_term_listings"), _staged(spark, source_dir))
 
 
+def short_term_panel_effect(spark: SparkSession, source_dir: str) -> DataFrame:
+    return re.panel_effect(read_table(spark, source_dir, "short_term_listings"), _enriched(spark, source_dir))
+
+
+def publish_market_study(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Run the whole market study on the tables of ``source_dir`` and publish it under ``root``."""
+    names = ("crawl_runs", "short_term_listings", "short_term_stays")
+    tables = [read_table(spark, source_dir, name) for name in names]
+    return ms.publish_market_study(spark, _staged(spark, source_dir), *tables, root or work_folder(spark, "layers"))
+
+
 # Pages and crawls -----------------------------------------------------------
 
 
@@ -271,10 +283,12 @@ def _scan(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def validate_search_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    apply_runtime_conf(spark)
     return pg.validate_search_pages(read_table(spark, source_dir, "listing_pages"))
 
 
 def page_scan(spark: SparkSession, source_dir: str) -> DataFrame:
+    apply_runtime_conf(spark)
     return pg.page_scan(pg.scan_pages(read_table(spark, source_dir, "listing_pages")))
 
 

@@ -9,13 +9,15 @@ from pyspark.sql import SparkSession
 
 # Settings the jobs are written for: adaptive execution re-plans joins and
 # splits skewed partitions at run time (one building can hold a tenth of all
-# rows), and timestamps are wall-clock values without a zone.
+# rows), timestamps are wall-clock values without a zone, and a key repeated in a
+# JSON object is no error (the last one counts).
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

@@ -13,15 +13,18 @@ from pyspark.sql import functions as F
 
 from rentgrid.functions.json_values import json_boolean, json_number, json_text
 
+END_MARK = "end of page"
 PAGE_COLUMNS = ["page_id", "crawl_id", "run_id", "batch_num", "http_status"]
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Page columns plus the problem (NULL when usable), paging metadata and the edges array."""
-    # Inside brackets, text after the document is a syntax error or a second element.
-    documents = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), "array<variant>", {"allowSingleQuotes": "false"})
+    # The parser stops where a value ends.  Only if nothing but the document stands before the end mark is the mark read.
+    marked = F.concat(F.lit("["), F.col("body"), F.lit(f',"{END_MARK}"]'))
+    documents = F.from_json(marked, "array<variant>", {"allowSingleQuotes": "false"})
     parsed = pages.select(*PAGE_COLUMNS, documents.alias("_docs"))
-    parsed = parsed.select(*PAGE_COLUMNS, F.when(F.size("_docs") == 1, F.get("_docs", F.lit(0))).alias("_doc"))
+    whole = (F.size("_docs") == 2) & (F.try_variant_get(F.get("_docs", F.lit(1)), "$", "string") == END_MARK)
+    parsed = parsed.select(*PAGE_COLUMNS, F.when(whole, F.get("_docs", F.lit(0))).alias("_doc"))
     listings = "$.data.rentalListings"
     edges = F.try_variant_get("_doc", f"{listings}.edges", "array<variant>")
     parsed = parsed.select("*", edges.alias("_edges"))

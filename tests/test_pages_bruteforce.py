@@ -165,3 +165,12 @@ def test_a_crawl_whose_last_page_is_broken_is_left_out(spark):
     pages = [(1, 1, good(1)), (1, 2, good(2)), (1, 3, "{"), (2, 1, good(1))]
     found = lambda rows: {r.crawl_id for r in cr.ingest_search_pages(pg.scan_pages(_pages_of(spark, rows))).collect()}
     assert found(pages) == {2} and found([*pages, (1, 3, good(3))]) == {1, 2}
+
+
+def test_odd_but_valid_bodies(spark):
+    # Bodies made up for this test: a repeated key is valid, text after the document isn't.
+    good = '{"data": {"rentalListings": {"edges": []}}}'
+    bodies = {good: None, good[:-1] + ', "a": 1, "a": 2}': None, good + "] x": "invalid_json", good + " x": "invalid_json", good + ",1": "invalid_json", " " + good + "\n": None, "3": "no_listings", "": "invalid_json"}
+    rows = [(i, 1, 1, 1, 200, body) for i, body in enumerate(bodies)]
+    pages = spark.createDataFrame(rows, "page_id long, crawl_id long, run_id long, batch_num int, http_status int, body string")
+    assert [r.problem for r in pg.parse_pages(pages).orderBy("page_id").collect()] == [*bodies.values()]

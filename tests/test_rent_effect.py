@@ -50,3 +50,25 @@ def test_density_counts_occupied_nights_once(spark):
     assert set(found) == {"M5V", "H2X"} and found["H2X"].avg_density == 0
     # Six nights (five in one unit, one in the other) of ten days, for two listings.
     assert math.isclose(found["M5V"].avg_density, 100 * 6 / (10 * 2)) and found["M5V"].avg_rent == 1000.0
+
+
+def test_panel_fit_equals_a_dense_one(spark, small_dir):
+    seen, units = defaultdict(lambda: (set(), [])), spark.read.parquet(f"{small_dir}/short_term_listings.parquet").collect()
+    for r in jobs.listing_enriched(spark, small_dir).collect():
+        if r.postal_fsa is not None and r.rent_representative > 0:
+            ids, rents = seen[r.postal_fsa, r.year * 12 + r.month - 1]
+            ids.add(r.listing_id)
+            rents.append(math.log(r.rent_representative))
+    month = lambda d: d.year * 12 + d.month - 1
+    fsa = lambda u: (u.postal_code or "").replace(" ", "").upper()[:3]
+    spans = [(fsa(u), month(u.listed_on), month(u.removed_on) if u.removed_on else 10**6) for u in units if not u.removed_on or u.removed_on >= u.listed_on]
+    count = [sum(f == area and a <= m <= b for f, a, b in spans) for area, m in seen]
+    areas, months = (sorted({k[i] for k in seen}) for i in (0, 1))
+    x = np.array([[math.log(1 + n), *[k[0] == a for a in areas], *[k[1] == m for m in months]] for n, k in zip(count, seen)], float)
+    found = {r.outcome: r for r in jobs.short_term_panel_effect(spark, small_dir).collect()}
+    for outcome, y in {"supply": [math.log(len(ids)) for ids, _ in seen.values()], "rent": [np.mean(r) for _, r in seen.values()]}.items():
+        fit, _, rank, _ = np.linalg.lstsq(x, np.array(y), rcond=None)
+        variance = ((np.array(y) - x @ fit) ** 2).sum() / (len(y) - rank)
+        error = math.sqrt(variance * np.linalg.pinv(x.T @ x)[0, 0])
+        assert found[outcome].observations == len(y)
+        assert math.isclose(found[outcome].coefficient, fit[0], rel_tol=1e-6) and math.isclose(found[outcome].std_error, error, rel_tol=1e-6)
