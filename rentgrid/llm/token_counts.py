@@ -13,7 +13,6 @@ from __future__ import annotations
 import gc
 import json
 import os
-from array import array
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
@@ -131,11 +130,6 @@ def task_encoder(path: str, value: Callable[[list[int]], int | bytes], known: tu
     return PartEncoder(path, value, known)
 
 
-def ids_as_bytes(ids: list[int]) -> bytes:
-    """Token ids as little-endian unsigned 32-bit numbers."""
-    return array("I", ids).tobytes()
-
-
 def with_token_counts(docs: DataFrame, tokenizer_path: str, text_col: str = "text", into: str = "n_tokens") -> DataFrame:
     """Add the number of tokens of each whole text, without begin, end or added special tokens.
 
