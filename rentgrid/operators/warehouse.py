@@ -68,14 +68,15 @@ def build_dim_location(staging: DataFrame) -> DataFrame:
     return assign_dense_keys(locs, LOCATION_COLUMNS, "location_key").select(DIM_LOCATION_COLUMNS)
 
 
-def build_dim_property(staging: DataFrame) -> DataFrame:
+def distinct_properties(staging: DataFrame) -> DataFrame:
     """Distinct (type, group) present; the group is judged on the staged type, then NULL becomes 'unknown'."""
     pt = F.col("property_type")
-    props = (
-        staging.select(D.property_type_key(pt).alias("property_type"), D.property_group(pt).alias("property_group"))
-        .distinct()
-        .withColumn("is_auxiliary_listing", F.lit(False))
-    )
+    return staging.select(D.property_type_key(pt).alias("property_type"), D.property_group(pt).alias("property_group")).distinct()
+
+
+def build_dim_property(staging: DataFrame) -> DataFrame:
+    """The property types present, with their group and a dense key."""
+    props = distinct_properties(staging).withColumn("is_auxiliary_listing", F.lit(False))
     return assign_dense_keys(props, ["property_type", "property_group"], "property_key").select(
         DIM_PROPERTY_COLUMNS
     )

@@ -17,10 +17,11 @@ from rentgrid.operators import checks as ck
 from rentgrid.operators import crawl as cr
 from rentgrid.operators import fair_rent as fr
 from rentgrid.operators import rent_effect as re
-from rentgrid.operators import comparables, dashboard, marts, short_term as st, staging as stg, warehouse as wh
+from rentgrid.operators import comparables, dashboard, marts, relisting, short_term as st, staging as stg, warehouse as wh
 from rentgrid.plans import incremental as inc
 from rentgrid.plans import market_study as ms
 from rentgrid.plans import refresh as rf
+from rentgrid.plans import retract as rt
 from rentgrid.session import apply_runtime_conf, is_local, pin, work_folder
 from rentgrid.sources import extract as ex
 from rentgrid.sources import jdbc as jd
@@ -215,6 +216,10 @@ def comparable_listings(spark: SparkSession, source_dir: str) -> DataFrame:
     return comparables.comparable_listings(_enriched(spark, source_dir))
 
 
+def relisted_units(spark: SparkSession, source_dir: str) -> DataFrame:
+    return relisting.relisted_units(_staged(spark, source_dir))
+
+
 def time_on_market(spark: SparkSession, source_dir: str) -> DataFrame:
     return an.time_on_market(_enriched(spark, source_dir), read_table(spark, source_dir, "crawl_runs"))
 
@@ -409,6 +414,22 @@ def full_refresh(spark: SparkSession, source_dir: str, root: str | None = None,
     return rf.full_refresh(spark, read_raw_listings(spark, source_dir), root or work_folder(spark, "layers"), resume)
 
 
+def retract_load(
+    spark: SparkSession, source_dir: str, root: str | None = None, loaded_at: _dt.datetime | None = None
+) -> DataFrame:
+    """Publish all loads under ``root``, take one out again, and return the remaining facts.
+
+    Without ``loaded_at`` it is the load with the most raw rows, the earliest if several.
+    """
+    root = root or work_folder(spark, "layers")
+    full_refresh(spark, source_dir, root)
+    if loaded_at is None:
+        loads = read_raw_listings(spark, source_dir).where("loaded_at is not null").groupBy("loaded_at").count()
+        largest = loads.orderBy(F.desc("count"), "loaded_at").first()
+        loaded_at = largest and largest.loaded_at
+    return rt.retract_load(spark, root, loaded_at).select(rt.NATURAL_FACT_COLUMNS)
+
+
 def raw_rows_from_extract(crawl_runs: DataFrame):
     """The raw load applied to an extract produced from pages: its rows and its report."""
 

@@ -51,6 +51,16 @@ def fingerprint(df: DataFrame, label: str) -> str:
     return f"{label}|{n}|{total}"
 
 
+def require_sound_keys(dims: dict[str, DataFrame], fact: DataFrame) -> None:
+    """Stop before publishing if a key is missing, repeated or without its dimension row."""
+    tables = {**dims, "fact_rental_listing_snapshot": fact}
+    problems = ck.violations_found(ck.warehouse_key_check(tables), "violations") + ck.violations_found(
+        ck.foreign_key_check(fact, dims), "missing_rows"
+    )
+    if problems:
+        raise CheckFailed(f"key checks failed, nothing published: {problems}")
+
+
 def _run(
     spark: SparkSession,
     store: LayerStore,
@@ -88,12 +98,7 @@ def _run(
         enriched = table(ENRICHED, lambda: wh.enriched_from_wide(wide))
     table(SUMMARY, lambda: marts.rent_summary(enriched))
 
-    tables = {**dims, "fact_rental_listing_snapshot": fact}
-    problems = ck.violations_found(ck.warehouse_key_check(tables), "violations") + ck.violations_found(
-        ck.foreign_key_check(fact, dims), "missing_rows"
-    )
-    if problems:
-        raise CheckFailed(f"key checks failed, nothing published: {problems}")
+    require_sound_keys(dims, fact)
     refs = [ref for ref, _ in extra] + REFRESH_TABLES
     store.commit(attempt, refs)
     published = store.current()
