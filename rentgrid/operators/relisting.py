@@ -2,9 +2,12 @@
 
 A listing continues an earlier one if both have the same address, property group,
 beds, baths and size, the earlier one had left the site before the later one appeared,
-and their titles share enough words.  It continues the one that left last; of several
-that could continue the same listing, the first to appear does.  So every unit is a
-chain of listings, one after the other.
+and their titles share enough words.  It continues the one that left last, unless the
+rents are too far apart; of several that could continue the same listing, the first to
+appear does.  So every unit is a chain of listings, one after the other.
+
+A title that only repeats the address says nothing about the unit.  Such listings are
+linked only if their size is known, and so equal.
 """
 
 from __future__ import annotations
@@ -17,6 +20,8 @@ from rentgrid.session import pin
 
 # Share of all words of two titles that both must hold.
 LEAST_SHARED_WORDS = 0.5
+# The higher of two rents, as a multiple of the lower, up to which they can be one unit's.
+MOST_RENT_RATIO = 1.5
 
 
 def _words(text: Column) -> Column:
@@ -46,7 +51,7 @@ def listing_lives(staging: DataFrame) -> DataFrame:
 
 
 def similar_titles(titles: DataFrame, least: float) -> DataFrame:
-    """For each ``kind`` and ``words``, the ``other`` titles of that kind that share enough words, itself included.
+    """For each ``kind`` and ``words``, the ``other`` titles of that kind that share enough words, itself included if it says anything.
 
     Two titles that do also share one of their first words by any fixed order, if enough
     of them are taken.  Long words come first here, as few titles hold them.
@@ -58,26 +63,34 @@ def similar_titles(titles: DataFrame, least: float) -> DataFrame:
     share = F.size(F.array_intersect("words", "other")) / F.size(F.array_union("words", "other"))
     found = keyed.join(others, ["kind", "key"]).where(F.col("words") != F.col("other")).withColumn("share", share)
     found = found.where(F.col("share") >= least).select("kind", "words", "other", "share").distinct()
-    return found.union(titles.select("kind", "words", "words", F.lit(1.0)))
+    telling = titles.where((F.size("words") > 0) | F.col("kind.size_avg").isNotNull())
+    return found.union(telling.select("kind", "words", "words", F.lit(1.0)))
 
 
-def continued_listings(lives: DataFrame, least: float) -> DataFrame:
+def continued_listings(lives: DataFrame, least: float, most_rent_ratio: float) -> DataFrame:
     """Pairs of a listing and the ``previous`` one that it continues; each listing is in a role once.
 
     Listings of one kind and title that left (or appeared) in the same load can't be told apart
     and aren't linked.  Counted together, they also keep a crowded building small.
     """
-    at = lambda time: lives.groupBy("kind", "words", F.col(time).alias("at")).agg(F.min("listing_id").alias("id"), F.count("*").alias("n"))
+
+    def at(time: str, rent: str) -> DataFrame:
+        return lives.groupBy("kind", "words", F.col(time).alias("at")).agg(
+            F.min("listing_id").alias("id"), F.min(rent).alias("rent"), F.count("*").alias("n")
+        )
+
     similar = similar_titles(lives.select("kind", "words").distinct(), least)
-    came = at("first_seen").where("n = 1").join(similar, ["kind", "words"])
-    came = came.select("kind", F.col("other").alias("words"), "at", F.lit(0).alias("turn"), F.struct("at", "share", "id").alias("came"))
-    left = at("last_seen").select("kind", "words", "at", F.lit(1).alias("turn"), F.struct("at", "n", "id").alias("left"))
+    came = at("first_seen", "first_rent").where("n = 1").join(similar, ["kind", "words"])
+    came = came.select("kind", F.col("other").alias("words"), "at", F.lit(0).alias("turn"), F.struct("at", "share", "id", "rent").alias("came"))
+    left = at("last_seen", "last_rent").select("kind", "words", "at", F.lit(1).alias("turn"), F.struct("at", "n", "id", "rent").alias("left"))
     so_far = Window.partitionBy("kind", "words").orderBy("at", "turn").rowsBetween(Window.unboundedPreceding, 0)
     met = came.unionByName(left, allowMissingColumns=True).withColumn("left", F.last("left", ignorenulls=True).over(so_far))
-    last_left = F.max(F.struct("left.at", "came.share", "left.n", "left.id"))
-    best = met.where("came is not null and left is not null").groupBy("came.id", "came.at").agg(last_left.alias("left"))
+    last_left = F.max(F.struct("left.at", "came.share", "left.n", "left.id", "left.rent"))
+    best = met.where("came is not null and left is not null").groupBy("came.id", "came.at", "came.rent").agg(last_left.alias("left"))
     first = F.min(F.struct("at", (-F.col("left.share")).alias("order"), "id"))["id"]
-    return best.where("left.n = 1").groupBy(F.col("left.id").alias("previous")).agg(first.alias("listing_id"))
+    ratio = F.greatest("rent", "left.rent") <= most_rent_ratio * F.least("rent", "left.rent")
+    unknown = F.col("rent").isNull() | F.col("left.rent").isNull()
+    return best.where((F.col("left.n") == 1) & (ratio | unknown)).groupBy(F.col("left.id").alias("previous")).agg(first.alias("listing_id"))
 
 
 def chain_starts(links: DataFrame) -> DataFrame:
@@ -91,7 +104,9 @@ def chain_starts(links: DataFrame) -> DataFrame:
         back = step.select("listing_id", F.coalesce("start", "unit_id").alias("unit_id"))
 
 
-def relisted_units(staging: DataFrame, least_shared_words: float = LEAST_SHARED_WORDS) -> DataFrame:
+def relisted_units(
+    staging: DataFrame, least_shared_words: float = LEAST_SHARED_WORDS, most_rent_ratio: float = MOST_RENT_RATIO
+) -> DataFrame:
     """One row per listing of every unit that was listed at least twice, with its rent beside the one before.
 
     ``unit_id`` is the unit's first listing and ``listing_no`` counts from 1; the first has no
@@ -99,7 +114,7 @@ def relisted_units(staging: DataFrame, least_shared_words: float = LEAST_SHARED_
     """
     lives = pin(listing_lives(staging), "listing_lives")
     in_unit = Window.partitionBy("unit_id").orderBy("first_seen")
-    return chain_starts(continued_listings(lives, least_shared_words)).join(lives, "listing_id").select(
+    return chain_starts(continued_listings(lives, least_shared_words, most_rent_ratio)).join(lives, "listing_id").select(
         "unit_id",
         F.row_number().over(in_unit).alias("listing_no"),
         "listing_id",

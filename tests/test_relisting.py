@@ -12,9 +12,9 @@ COLUMNS = (
 WORDS = "sunny bright quiet corner loft garden balcony river view modern brick cosy large top floor parking".split()
 
 
-def weeks(listing, title, first, last, rent=2000.0, street="5 Elm St", beds=2.0):
+def weeks(listing, title, first, last, rent=2000.0, street="5 Elm St", beds=2.0, size=None):
     start = dt.datetime(2024, 1, 1)
-    return [(listing, title, street, "M5V0Q7", "condo", beds, 1.0, None, rent, start + dt.timedelta(weeks=w)) for w in range(first, last + 1)]
+    return [(listing, title, street, "M5V0Q7", "condo", beds, 1.0, size, rent, start + dt.timedelta(weeks=w)) for w in range(first, last + 1)]
 
 
 def units(spark, rows):
@@ -41,6 +41,11 @@ def test_overlaps_and_twins_stay_apart(spark):
     rows = weeks("a", "Sunny loft", 0, 5) + weeks("b", "Sunny loft", 5, 9)  # on offer together in week 5
     rows += weeks("x", "Quiet garden flat", 0, 3) + weeks("y", "Quiet garden flat", 0, 3) + weeks("z", "Quiet garden flat", 6, 7)
     assert units(spark, rows) == {}
+    rows += weeks("cheap", "Cosy river room", 0, 3, 900.0) + weeks("dear", "Cosy river room", 6, 7, 1400.0)
+    rows += weeks("h1", "5 Elm St", 0, 3, beds=4.0) + weeks("h2", "5 Elm St", 6, 7, beds=4.0)
+    assert units(spark, rows) == {}
+    rows = weeks("s1", "5 Elm St", 0, 3, size=812.0) + weeks("s2", "5 Elm St", 6, 7, size=812.0)
+    assert list(units(spark, rows)) == ["s1"]
     assert units(spark, []) == {}
 
 
