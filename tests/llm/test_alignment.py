@@ -6,11 +6,14 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
 import sentencepiece
 from tokenizers import Tokenizer
 
+from rentgrid.llm import alignment
 from rentgrid.llm.alignment import align_tokens, common_ends
 from rentgrid.llm.word_ids import bytes_of_signs
+from rentgrid.session import pin
 
 
 def plain_groups(text, tokenizer, model):
@@ -68,3 +71,18 @@ def test_empty_table(spark, tokenizer):
     docs = spark.createDataFrame([], "doc_id long, text string, n_a int")
     second = os.path.join(os.path.dirname(tokenizer), "piece_bpe_32k.model")
     assert align_tokens(docs, tokenizer, second).count() == 0
+
+
+def test_few_blocks_are_held_at_a_time(spark, tokenizer, monkeypatch):
+    stored = []
+    monkeypatch.setattr(alignment, "pin", lambda *a, **b: stored.append(pin(*a, **b)) or stored[-1])
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 1)  # a block for each document
+    try:
+        docs = spark.range(0, 30, 1, 1).selectExpr("id AS doc_id", "concat('word ', id) AS text")
+        alignment.align_tokens(docs, tokenizer, os.path.join(os.path.dirname(tokenizer), "piece_bpe_32k.model"))
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    (path,) = stored[0].inputFiles()
+    footer = pq.ParquetFile(path.removeprefix("file://")).metadata
+    sizes = [footer.row_group(i).num_rows for i in range(footer.num_row_groups)]
+    assert sum(sizes) == 30 and max(sizes) <= 4
