@@ -2,7 +2,7 @@
 
 import pytest
 
-from rentgrid.operators import analytics as an, marts, staging as stg
+from rentgrid.operators import analytics as an, comparables, marts, staging as stg
 from rentgrid.operators.warehouse import StarSchema
 from rentgrid.sources.tables import read_raw_listings
 
@@ -56,3 +56,7 @@ def test_top_k_is_limited_before_the_shuffle(star):
 def test_latest_row_aggregates_map_side(star):
     plan = plan_of(an.latest_listings(star.enriched))
     assert "partial_max" in plan and "Window" not in plan
+
+
+def test_places_on_all_grids_are_never_broadcast(star):
+    assert "Broadcast" not in plan_of(comparables.comparable_listings(star.enriched))
