@@ -4,6 +4,7 @@ import pytest
 
 from rentgrid.operators import analytics as an, comparables, marts, staging as stg
 from rentgrid.operators.warehouse import StarSchema
+from rentgrid.session import pin
 from rentgrid.sources.tables import read_raw_listings
 
 FORBIDDEN = ["BroadcastNestedLoopJoin", "CartesianProduct", "BatchEvalPython", "ArrowEvalPython", "PythonUDF"]
@@ -60,3 +61,8 @@ def test_latest_row_aggregates_map_side(star):
 
 def test_places_on_all_grids_are_never_broadcast(star):
     assert "Broadcast" not in plan_of(comparables.comparable_listings(star.enriched))
+
+
+def test_a_table_much_larger_in_memory_than_in_its_files_is_not_broadcast(spark):
+    stored = pin(spark.range(1_500_000))
+    assert "BroadcastHashJoin" not in plan_of(spark.range(10**9).join(stored, "id"))
