@@ -62,3 +62,10 @@ def test_null_and_slices():
     ids, at = text_encoder(path)(texts)
     assert at.tolist() == [0, 0, 0, len(ids)] and ids.tolist() == encode("one two")
     assert np.array_equal(text_encoder(path)(texts.slice(0, 0))[1], [0])
+
+
+@pytest.mark.parametrize("name", FILES[:2])
+def test_special_string_after_a_leading_blank(name):
+    path, encode = library(name)
+    texts = [" <|endoftext|>", " a<|endoftext|> b", " a b"]  # made up for the test
+    assert ids_of(path, texts) == [encode(t) for t in texts]
