@@ -46,6 +46,7 @@ class LoadedTables:
         self._path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
         self._fs = self._path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         self.state = {"loads": [], "tables": {}, "next": {}, "schemas": {}}
+        self._latest: dict[str, tuple[str, T.StructType]] = {}
         names = self._manifests()
         if names:
             stream = self._fs.open(self._path(f"{self.root}/_manifests/{names[-1]}"))
@@ -71,6 +72,11 @@ class LoadedTables:
         schema = T.StructType.fromJson(self.state["schemas"][table])
         return self.spark.read.schema(schema).parquet(*folders)
 
+    def latest(self, table: str) -> DataFrame:
+        """Only the rows that the last ``append`` here wrote."""
+        path, schema = self._latest[table]
+        return self.spark.read.schema(schema).parquet(path)
+
     def append(self, table: str, rows: DataFrame, key: str | None = None) -> None:
         """Write rows in a new folder; those with a NULL ``key`` get a new one."""
         start = self.state["next"].get(table, 1)
@@ -81,6 +87,7 @@ class LoadedTables:
         rows = rows.observe(seen, F.count("*").alias("rows"), F.max(key or F.lit(0)).cast("long").alias("largest"))
         path = f"{self.root}/{table}/{uuid.uuid4().hex}"
         rows.write.parquet(path)
+        self._latest[table] = (path, rows.schema)
         if not seen.get["rows"]:
             return
         self.state["schemas"].setdefault(table, rows.schema.jsonValue())
@@ -110,18 +117,37 @@ def _unseen(candidates: DataFrame, existing: DataFrame | None, cols: list[str])
     return candidates if existing is None else candidates.join(existing, null_safe_on(candidates, existing, cols), "left_anti")
 
 
+def first_rows(tables: LoadedTables, table: str) -> DataFrame | None:
+    """One row per member of a dimension: that of the load which gave it its key."""
+    rows = tables.read(table)
+    return None if rows is None else rows.where("_first").drop("_first")
+
+
+def merge_members(tables: LoadedTables, table: str, members: DataFrame, natural: list[str], key: str) -> None:
+    """Store a load's distinct members, each under its old key or a new one.
+
+    So a load's facts find all their keys among its own members, and earlier ones are
+    looked up once.
+    """
+    known = first_rows(tables, table)
+    if known is None:
+        members = members.withColumn(key, F.lit(None).cast("long"))
+    else:
+        known = known.select(key, *[F.col(c).alias(f"_known_{c}") for c in natural])
+        same = [F.col(c).eqNullSafe(F.col(f"_known_{c}")) for c in natural]
+        members = members.join(known, same, "left").select(*members.columns, key)
+    tables.append(table, members.withColumn("_first", F.col(key).isNull()), key)
+
+
 def merge_listings(tables: LoadedTables, staged: DataFrame) -> None:
     """Record the load's latest row of each listing, under its old key or a new one."""
-    latest = wh.latest_per_listing(staged)
-    known = listing_keys(tables)
-    if known is not None:
-        latest = latest.join(known, "listing_id", "left")
-    tables.append("dim_listing", latest.withColumn("_load", F.lit(len(tables.state["loads"]))), "listing_key")
+    latest = wh.latest_per_listing(staged).withColumn("_load", F.lit(len(tables.state["loads"])))
+    merge_members(tables, "dim_listing", latest, ["listing_id"], "listing_key")
 
 
 def listing_keys(tables: LoadedTables) -> DataFrame | None:
-    rows = tables.read("dim_listing")
-    return None if rows is None else rows.groupBy("listing_id").agg(F.min("listing_key").alias("listing_key"))
+    rows = first_rows(tables, "dim_listing")
+    return None if rows is None else rows.select("listing_id", "listing_key")
 
 
 def current_listings(tables: LoadedTables) -> DataFrame:
@@ -135,19 +161,17 @@ def add_load(tables: LoadedTables, staged: DataFrame, tag: str) -> bool:
     """Merge one load's staged rows into the star schema; False when it was added before."""
     if tables.has(tag):
         return False
-    merge_listings(tables, staged)
     locations = wh.distinct_locations(staged).withColumn("postal_fsa", D.postal_fsa(F.col("postal_code")))
-    tables.append("dim_location", _unseen(locations, tables.read("dim_location"), LOCATION_COLUMNS), "location_key")
-    kind = F.col("property_type")
-    kinds = staged.select(
-        D.property_type_key(kind).alias("property_type"), D.property_group(kind).alias("property_group"), F.lit(False).alias("is_auxiliary_listing")
-    ).distinct()
-    tables.append("dim_property", _unseen(kinds, tables.read("dim_property"), ["property_type", "property_group"]), "property_key")
-    tables.append("dim_date", _unseen(wh.build_dim_date(staged), tables.read("dim_date"), ["full_date"]))
-    dims = {name: tables.read(name) for name in ("dim_location", "dim_property", "dim_date")}
-    if all(d is not None for d in dims.values()):
-        keys = listing_keys(tables).withColumn("listing_name", F.lit(None).cast("string"))
-        facts = wh.fact_join(staged, keys, **dims)
+    kinds = wh.distinct_properties(staged).withColumn("is_auxiliary_listing", F.lit(False))
+    new_kinds = _unseen(kinds, tables.read("dim_property"), ["property_type", "property_group"])
+    new_dates = _unseen(wh.build_dim_date(staged), tables.read("dim_date"), ["full_date"])
+    merge_listings(tables, staged)
+    merge_members(tables, "dim_location", locations, LOCATION_COLUMNS, "location_key")
+    tables.append("dim_property", new_kinds, "property_key")
+    tables.append("dim_date", new_dates)
+    kinds, dates = tables.read("dim_property"), tables.read("dim_date")
+    if kinds is not None and dates is not None:
+        facts = wh.fact_join(staged, tables.latest("dim_listing"), tables.latest("dim_location").drop("_first"), kinds, dates)
         tables.append("fact", facts.withColumn("snapshot_key", F.lit(None).cast("long")).select(FACT_COLUMNS), "snapshot_key")
     tables.commit(tag)
     return True
@@ -198,7 +222,7 @@ def incremental_snapshot_load(spark: SparkSession, raw: DataFrame, root: str, fi
         raise ValueError("no load holds a valid listing")
     return (
         facts.join(listing_keys(tables), "listing_key")
-        .join(tables.read("dim_location").drop("postal_fsa"), "location_key")
+        .join(first_rows(tables, "dim_location").drop("postal_fsa"), "location_key")
         .join(tables.read("dim_property").drop("is_auxiliary_listing"), "property_key")
         .join(tables.read("dim_date").select("date_key", "full_date"), "date_key")
         .select(FACT_NATURAL_COLUMNS)

@@ -69,6 +69,17 @@ def test_a_stopped_load_can_be_added_again_with_keys_unchanged(spark, raw, tmp_p
     assert len(after) == staged.where("listing_id is not null").select("listing_id").distinct().count()
 
 
+def test_facts_look_up_keys_among_their_own_load(spark, raw, tmp_path, monkeypatch):
+    staged = stg.stage_listings(raw)
+    tables, joined, fact_join = inc.LoadedTables(spark, str(tmp_path / "wh")), [], inc.wh.fact_join
+    monkeypatch.setattr(inc.wh, "fact_join", lambda rows, *dims: joined.append(dims) or fact_join(rows, *dims))
+    for tag, part in {"a": F.col("loaded_at") < CUTOFF, "b": F.col("loaded_at") >= CUTOFF}.items():
+        inc.add_load(tables, staged.where(part), tag)
+    own = staged.where(F.col("loaded_at") >= CUTOFF)
+    assert joined[1][0].count() == own.where("listing_id is not null").select("listing_id").distinct().count()
+    assert joined[1][1].count() == inc.wh.distinct_locations(own).count()
+
+
 def test_upsert_equals_build(spark, raw, tmp_path):
     got = inc.upsert_dim_listing(spark, raw, str(tmp_path / "dim")).cache()
     keys = [r.listing_key for r in got.collect()]
