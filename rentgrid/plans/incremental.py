@@ -16,7 +16,10 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -157,6 +160,13 @@ def current_listings(tables: LoadedTables) -> DataFrame:
     return latest.select("listing_key", "listing_id", *[f"_v.{c}" for c in [*kept[1:], kept[0]]])
 
 
+def together(spark: SparkSession, *steps: Callable[[], None]) -> None:
+    """Run steps that don't need each other at the same time; the first failure is raised."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        for done in [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]:
+            done.result()
+
+
 def add_load(tables: LoadedTables, staged: DataFrame, tag: str) -> bool:
     """Merge one load's staged rows into the star schema; False when it was added before."""
     if tables.has(tag):
@@ -165,10 +175,13 @@ def add_load(tables: LoadedTables, staged: DataFrame, tag: str) -> bool:
     kinds = wh.distinct_properties(staged).withColumn("is_auxiliary_listing", F.lit(False))
     new_kinds = _unseen(kinds, tables.read("dim_property"), ["property_type", "property_group"])
     new_dates = _unseen(wh.build_dim_date(staged), tables.read("dim_date"), ["full_date"])
-    merge_listings(tables, staged)
-    merge_members(tables, "dim_location", locations, LOCATION_COLUMNS, "location_key")
-    tables.append("dim_property", new_kinds, "property_key")
-    tables.append("dim_date", new_dates)
+    together(
+        tables.spark,
+        lambda: merge_listings(tables, staged),
+        lambda: merge_members(tables, "dim_location", locations, LOCATION_COLUMNS, "location_key"),
+        lambda: tables.append("dim_property", new_kinds, "property_key"),
+        lambda: tables.append("dim_date", new_dates),
+    )
     kinds, dates = tables.read("dim_property"), tables.read("dim_date")
     if kinds is not None and dates is not None:
         facts = wh.fact_join(staged, tables.latest("dim_listing"), tables.latest("dim_location").drop("_first"), kinds, dates)

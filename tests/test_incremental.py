@@ -1,6 +1,7 @@
 """Load-by-load maintenance ends equal to building on all loads at once."""
 
 import datetime as dt
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -80,6 +81,11 @@ def test_facts_look_up_keys_among_their_own_load(spark, raw, tmp_path, monkeypat
     assert joined[1][1].count() == inc.wh.distinct_locations(own).count()
 
 
+def test_steps_run_at_the_same_time(spark):
+    met = threading.Barrier(2, timeout=30)
+    inc.together(spark, met.wait, met.wait)
+
+
 def test_upsert_equals_build(spark, raw, tmp_path):
     got = inc.upsert_dim_listing(spark, raw, str(tmp_path / "dim")).cache()
     keys = [r.listing_key for r in got.collect()]
