@@ -109,9 +109,10 @@ def foreign_key_check(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     out = []
     for name, key, dim in FOREIGN_KEYS:
         keys = dims[dim].select(key).distinct()
-        missing = fact.select(key).join(keys, key, "left_anti")
+        # Counted per key first, so that a shuffle moves keys, not fact rows.
+        missing = fact.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).join(keys, key, "left_anti")
         out.append(
-            missing.agg(F.count(F.lit(1)).cast("long").alias("missing_rows")).select(
+            missing.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("missing_rows")).select(
                 F.lit(name).alias("constraint_name"), "missing_rows"
             )
         )

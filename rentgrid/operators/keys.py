@@ -42,7 +42,7 @@ def assign_dense_keys(
     )
     # The positions are stored with the rows, so reading them back in any
     # split gives the same keys.
-    placed = pin(placed, "keys")
+    placed = pin(placed, "keys", compression="zstd")
     counts = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_part",

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from rentgrid.operators import checks as ck
 from rentgrid.operators import marts, staging as stg, warehouse as wh
-from rentgrid.sources.layers import LayerStore
+from rentgrid.sources.layers import LayerStore, write_rows
 
 RAW = ("raw", "rental_listings")
 STAGING = ("staging", "stg_rental_listings")
@@ -72,7 +72,7 @@ def _run(
     def table(ref: tuple[str, str], build: Callable[[], DataFrame]) -> DataFrame:
         path = store.table_path(attempt, *ref)
         if not store.is_complete(path):
-            build().write.mode("overwrite").parquet(path)
+            write_rows(build(), path)
             if on_table_written:
                 on_table_written(*ref)
         return spark.read.parquet(path)

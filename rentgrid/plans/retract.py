@@ -17,7 +17,7 @@ from rentgrid.operators.joins import null_safe_on
 from rentgrid.plans import refresh as rf
 from rentgrid.schemas import DIM_LISTING_COLUMNS, ENRICHED_COLUMNS, LOCATION_COLUMNS
 from rentgrid.session import pin
-from rentgrid.sources.layers import LayerStore
+from rentgrid.sources.layers import LayerStore, write_rows
 
 NATURAL_FACT_COLUMNS = [
     "listing_id",
@@ -62,7 +62,7 @@ def retract_load(spark: SparkSession, root: str, loaded_at: _dt.datetime | None)
 
     def new(ref: tuple[str, str], rows: DataFrame) -> DataFrame:
         path = store.table_path(attempt, *ref)
-        rows.write.mode("overwrite").parquet(path)
+        write_rows(rows, path)
         return spark.read.parquet(path)
 
     new(rf.RAW, old(rf.RAW).where(~in_load))
@@ -70,7 +70,8 @@ def retract_load(spark: SparkSession, root: str, loaded_at: _dt.datetime | None)
     remaining = new(rf.STAGING, old(rf.STAGING).where(~in_load))
 
     touched = removed.select("listing_id").distinct()
-    latest = pin(wh.latest_per_listing(remaining.join(touched, "listing_id", "left_semi")).drop("loaded_at"), "latest")
+    # Aggregated first: one row per listing is shuffled, not every row of the staging table.
+    latest = pin(wh.latest_per_listing(remaining).drop("loaded_at").join(touched, "listing_id", "left_semi"), "latest")
     listings, locations, properties, dates = map(old, rf.DIMS)
     restored = listings.select("listing_key", "listing_id").join(latest, "listing_id").select(DIM_LISTING_COLUMNS)
     dims = {
@@ -82,7 +83,10 @@ def retract_load(spark: SparkSession, root: str, loaded_at: _dt.datetime | None)
     dims = {ref[1]: new(ref, dims[ref[1]]) for ref in rf.DIMS}
 
     fact = new(rf.FACT, old(rf.FACT).where(~in_load))
-    names = latest.select("listing_id", F.struct("listing_name").alias("restored"))
+    # Few listings get another name back, so the rows of the mart are seldom shuffled for them.
+    before = listings.select("listing_id", F.col("listing_name").alias("_before"))
+    renamed = latest.join(before, "listing_id").where(~F.col("listing_name").eqNullSafe(F.col("_before")))
+    names = pin(renamed.select("listing_id", F.struct("listing_name").alias("restored")), "names")
     name = F.when(F.col("restored").isNotNull(), F.col("restored.listing_name")).otherwise(F.col("listing_name"))
     enriched = old(rf.ENRICHED).where(~in_load).join(names, "listing_id", "left").withColumn("listing_name", name)
     enriched = new(rf.ENRICHED, enriched.select(ENRICHED_COLUMNS))
